@@ -33,6 +33,8 @@ def nfkc_trim(values: pd.Series) -> pd.Series:
 
 def normalized_values(df: DataFrame, column: str, out: str) -> DataFrame:
     """Mapping table: each distinct non-null raw value of ``column`` and its normal form."""
+    from furlong.session import ship_package
+    ship_package(df.sparkSession)
     raw = F.col(f"`{column}`")
     return (df.select(raw.alias("__raw")).where(raw.isNotNull()).distinct()
             .select(F.col("__raw"), nfkc_trim(F.col("__raw")).alias(out)))

@@ -10,6 +10,7 @@ from furlong.functions.text import nfkc_trim
 from furlong.jobs.common import current, results
 from furlong.operators.encoders import apply_vocabulary, fit_vocabulary
 from furlong.plans.steps import fit_recipe
+from furlong.session import ship_package
 from furlong.sources.store import dataset_path, stable_tag
 from furlong.sources.tables import read_table
 
@@ -146,6 +147,7 @@ def align_model_input(spark: SparkSession, root: str) -> DataFrame:
 
 def normalize_venue_names(spark: SparkSession, root: str) -> DataFrame:
     """Every raw venue spelling over both tables, its normalized form and row count."""
+    ship_package(spark)
     raw = results(spark, root).select("venue").unionAll(
         read_table(spark, root, "scoring_entries").select("venue"))
     counts = raw.where(F.col("venue").isNotNull()).groupBy("venue").agg(F.count(F.lit(1)).alias("rows"))

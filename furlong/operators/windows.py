@@ -35,7 +35,12 @@ from pyspark.sql import types as T
 from furlong.functions.numeric import finite_or_keep
 
 ROLLING_FUNCS = ("mean", "max", "min", "std")
-PAST_FUNCS = ("mean", "max", "min", "std", "count")
+PAST_FUNCS = ("mean", "max", "min", "std", "count", "sum")
+
+# A group is split when it exceeds this many rows and twice its fair share of a
+# task (rows over shuffle partitions); the setting overrides the floor.
+HOT_ROWS_CONF = "spark.furlong.hotGroupRows"
+DEFAULT_MIN_HOT_ROWS = 100_000
 
 # Hot groups: at most this many are split, each into at most this many buckets.
 MAX_HOT_GROUPS = 10_000
@@ -166,7 +171,8 @@ def ordered_features(df: DataFrame, group_cols: list[str], sort_col: str | None,
     ``group_cols`` may be empty (one sequence over the whole table).  Rows whose
     group key has a null get null features.  ``hot_rows`` is the group size above
     which a group is split into sort-key ranges; by default a group larger than
-    the table over twice the shuffle partition count is split.  ``profile`` is
+    both ``spark.furlong.hotGroupRows`` (100,000) and the table over twice the
+    shuffle partition count is split.  ``profile`` is
     an optional cheaper frame with the same group and sort columns (such as the
     raw table before de-duplication) for sizing groups.
     """
@@ -216,7 +222,7 @@ def _plain(df: DataFrame, group_cols, sort_col, row_key, features) -> DataFrame:
         else:
             v = _past_input(df, f)
             e = {"mean": F.avg, "max": F.max, "min": F.min, "std": F.stddev_samp,
-                 "count": F.count}[f.func](v).over(past)
+                 "count": F.count, "sum": F.sum}[f.func](v).over(past)
             e = e.cast("bigint") if f.func == "count" else e.cast("double")
         exprs[f.output()] = F.when(guard, e) if guard is not None else e
     return df.withColumns(exprs)
@@ -237,7 +243,8 @@ def _hot_buckets(source: DataFrame, group_cols, sort_col, row_key, hot_rows, fea
                        F.count(F.lit(1)).alias("groups")).first()
     total, largest = stats["total"] or 0, stats["largest"] or 0
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    chunk = hot_rows if hot_rows is not None else max(1_000, math.ceil(total / (2 * parts)))
+    floor = int(spark.conf.get(HOT_ROWS_CONF, str(DEFAULT_MIN_HOT_ROWS)))
+    chunk = hot_rows if hot_rows is not None else max(floor, math.ceil(total / (2 * parts)))
     if largest <= chunk:
         return None
     hot_groups = counts.where(F.col("count") > chunk)
@@ -290,8 +297,8 @@ def _bucketed(df: DataFrame, group_cols, sort_col, row_key, features, hot: DataF
 
     part = keys + [F.col("__b")]
     w = Window.partitionBy(*part).orderBy(*_order_spec(sort_col, row_key))
-    x = x.withColumn("__rn", F.row_number().over(w)) \
-         .withColumn("__cnt", F.count(F.lit(1)).over(Window.partitionBy(*part)))
+    x = x.withColumn("__bucket_pos", F.row_number().over(w)) \
+         .withColumn("__bucket_rows", F.count(F.lit(1)).over(Window.partitionBy(*part)))
 
     # Per (hot group, bucket): summary of the past inputs and its last rows.
     hot_x = x.where("__hot")
@@ -305,9 +312,9 @@ def _bucketed(df: DataFrame, group_cols, sort_col, row_key, features, hot: DataF
     halo_fields = [_q(sort_col).alias("__sort")] + [_q(k).alias(f"__k{j}") for j, k in enumerate(row_key)] \
         + [F.col(f"__v_{c}") for c in value_cols] + [F.col(f"__p{i}") for i in range(len(past))]
     if look > 0:
-        tails = (hot_x.where(F.col("__cnt") - F.col("__rn") < look)
+        tails = (hot_x.where(F.col("__bucket_rows") - F.col("__bucket_pos") < look)
                  .groupBy(*keys, F.col("__b"))
-                 .agg(F.sort_array(F.collect_list(F.struct(F.col("__rn"), *halo_fields))).alias("__tail")))
+                 .agg(F.sort_array(F.collect_list(F.struct(F.col("__bucket_pos"), *halo_fields))).alias("__tail")))
         summary = summary.join(tails, group_cols + ["__b"], "left")
 
     wb = Window.partitionBy(*keys).orderBy("__b")
@@ -371,6 +378,8 @@ def _bucketed(df: DataFrame, group_cols, sort_col, row_key, features, hot: DataF
                 e = n.cast("bigint")
             elif f.func == "mean":
                 e = F.when(n > 0, s / n)
+            elif f.func == "sum":
+                e = F.when(n > 0, s)
             elif f.func == "min":
                 e = F.least(F.min(p).over(runb), F.col(f"__cmn{i}"))
             elif f.func == "max":
