@@ -65,7 +65,8 @@ def binary_metrics(df: DataFrame, keys: list[str], actual: str = "actual",
         F.sum("__pos").alias("__P"), F.sum("__neg").alias("__N"))
     auc = auc.select(*keys, F.when((F.col("__P") > 0) & (F.col("__N") > 0),
                                    F.col("__wins") / (F.col("__P") * F.col("__N"))).alias("auc"))
-    return basic.join(auc, keys, "left").select(*keys, "auc", "accuracy", f1.alias("f1"), "logloss")
+    joined = basic.join(auc, keys, "left") if keys else basic.crossJoin(auc)
+    return joined.select(*keys, "auc", "accuracy", f1.alias("f1"), "logloss")
 
 
 def roc_points(df: DataFrame, keys: list[str], actual: str = "actual",
