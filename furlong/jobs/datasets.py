@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from furlong.functions.numeric import coerce_numeric
 from furlong.jobs.common import MODEL_FEATURES, RESULT_COLUMNS, current, results
-from furlong.operators.current import latest_versions
+from furlong.operators.current import upsert_latest
 from furlong.operators.ordering import global_positions
 from furlong.operators.profile import profile_table
 from furlong.operators.sampling import sample_rows, split_by_group, split_random
@@ -110,16 +110,9 @@ def latest_result_versions(spark: SparkSession, root: str) -> DataFrame:
     return read_version(spark, "current_results", tag)
 
 
-def merge_latest(stored: DataFrame | None, incoming: DataFrame, key: str = "entry_id",
-                 version_col: str = "recorded_at") -> DataFrame:
-    """Upsert: per key the greatest version; on equal versions the stored row stays."""
-    new = incoming.select(*RESULT_COLUMNS).withColumn("__src", F.lit(1))
-    if stored is None:
-        both = new
-    else:
-        both = stored.select(*RESULT_COLUMNS).withColumn("__src", F.lit(0)).unionByName(new)
-    w = Window.partitionBy(key).orderBy(F.col(version_col).desc_nulls_last(), F.col("__src").asc())
-    return both.withColumn("__rn", F.row_number().over(w)).where("__rn = 1").drop("__rn", "__src")
+def merge_latest(stored: DataFrame | None, incoming: DataFrame) -> DataFrame:
+    """Upsert of result rows: per entry the greatest recorded_at; a stored row wins a tie."""
+    return upsert_latest(stored, incoming.select(*RESULT_COLUMNS), "entry_id", "recorded_at")
 
 
 def profile_race_results(spark: SparkSession, root: str) -> DataFrame:

@@ -28,3 +28,16 @@ def latest_versions(df: DataFrame, key: str | list[str], version_col: str,
 def current_results(results: DataFrame) -> DataFrame:
     """The current race results: per entry_id the latest delivered version."""
     return latest_versions(results, "entry_id", "recorded_at")
+
+
+def upsert_latest(stored: DataFrame | None, incoming: DataFrame, key: str, version_col: str) -> DataFrame:
+    """Merge ``incoming`` into ``stored``: per key the greatest version wins.
+
+    On equal versions the stored row stays, so merging the same rows again
+    changes nothing.  Both sides are shuffled once on the key.
+    """
+    new = incoming.withColumn("__src", F.lit(1))
+    both = new if stored is None else stored.select(*incoming.columns).withColumn("__src", F.lit(0)) \
+        .unionByName(new)
+    w = Window.partitionBy(key).orderBy(F.col(version_col).desc_nulls_last(), F.col("__src").asc())
+    return both.withColumn("__rn", F.row_number().over(w)).where("__rn = 1").drop("__rn", "__src")
