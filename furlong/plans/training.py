@@ -52,6 +52,11 @@ DEFAULTS = {"n_estimators": 100, "learning_rate": 0.05, "num_leaves": 31, "max_d
             "bagging_freq": 0, "early_stopping_rounds": 20}
 
 
+# Boosting starts with this many rounds and doubles only while the stopping
+# rule has not fired, so early-stopped models never pay for unused rounds.
+START_ROUNDS = 50
+
+
 def tree_depth(params: dict) -> int:
     """MLlib depth covering ``num_leaves`` leaves, capped by a positive ``max_depth``."""
     leaves = max(2, lenient_int(params.get("num_leaves"), 31))
@@ -287,7 +292,7 @@ def train_model(df: DataFrame, task: str, target: str | None, features: list[str
     rounds = lenient_int(params.get("n_estimators"), 100)
     if task == "regression":
         model, curve, best, last = fit_boosted(lambda r: _gbt_regressor(params, prep, r), train, valid,
-                                               "squared", rounds, patience)
+                                               "squared", rounds, patience, start_rounds=START_ROUNDS)
         tm = TrainedModel(task, target, prep, params, [model],
                           extra={"best_round": best, "last_round": last, "curve": curve})
     elif task == "random_forest":
@@ -300,7 +305,7 @@ def train_model(df: DataFrame, task: str, target: str | None, features: list[str
         tm = TrainedModel(task, target, prep, params, [rf.fit(train)])
     elif task == "binary":
         model, curve, best, last = fit_boosted(lambda r: _gbt_classifier(params, prep, r), train, valid,
-                                               "logistic", rounds, patience)
+                                               "logistic", rounds, patience, start_rounds=START_ROUNDS)
         tm = TrainedModel(task, target, prep, params, [model],
                           extra={"best_round": best, "last_round": last})
     elif task == "multiclass":
@@ -310,7 +315,7 @@ def train_model(df: DataFrame, task: str, target: str | None, features: list[str
             one = prepared.withColumn("label", (F.col("label").cast("int") == c).cast("double"))
             m, _, _, _ = fit_boosted(lambda r: _gbt_classifier(params, prep, r),
                                      one.where(F.col("__side") == "train"), one.where(F.col("__side") == "valid"),
-                                     "logistic", rounds, patience)
+                                     "logistic", rounds, patience, start_rounds=START_ROUNDS)
             return m
 
         # one-vs-rest fits are independent Spark jobs; run them concurrently
