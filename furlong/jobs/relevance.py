@@ -75,8 +75,9 @@ b AS (
     CASE WHEN yh > yl THEN least(9, (SELECT count(*) FROM range(1, 10) t(i) WHERE l.y >= yl + i * (yh - yl) / 10.0)) ELSE 0 END AS b_y
   FROM long l JOIN rng USING (feature) WHERE feature IN (SELECT feature FROM kept)
 ), cells AS (SELECT feature, bx, b_y, count(*) AS n FROM b GROUP BY ALL),
-m AS (SELECT *, sum(n) OVER (PARTITION BY feature) AS tot,
-             sum(n) OVER (PARTITION BY feature, bx) AS nx, sum(n) OVER (PARTITION BY feature, b_y) AS ny FROM cells)
+m AS (SELECT feature, n::DOUBLE AS n, (sum(n) OVER (PARTITION BY feature))::DOUBLE AS tot,
+             (sum(n) OVER (PARTITION BY feature, bx))::DOUBLE AS nx,
+             (sum(n) OVER (PARTITION BY feature, b_y))::DOUBLE AS ny FROM cells)
 SELECT feature, sum(n / tot * ln(n * tot / (nx * ny))) AS mutual_info FROM m GROUP BY feature
 """
 
