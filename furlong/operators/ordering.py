@@ -34,3 +34,25 @@ def global_positions(df: DataFrame, order: list[Column], name: str = "position",
                         part == F.col("__part"))
             .withColumn(name, (F.col("__offset") + local + 1).cast("bigint"))
             .drop("__mid", "__part", "__offset"))
+
+
+def text_sort_key(df: DataFrame, col: str) -> list[Column]:
+    """Sort keys reading a text column as numbers, else dates, else text.
+
+    One aggregate decides for the whole column: numbers when every non-null
+    value is a number, dates when every one is a date, text otherwise.  Use
+    as ``df.orderBy(*text_sort_key(df, col), row_key)``.
+    """
+    from furlong.functions.dates import is_date_text, parse_datetime
+    from furlong.functions.numeric import NUMBER_PATTERN, parse_number
+
+    c = F.col(f"`{col}`")
+    present = c.isNotNull()
+    row = df.agg(F.bool_and(F.when(present, F.trim(c).rlike(NUMBER_PATTERN))).alias("num"),
+                 F.bool_and(F.when(present, is_date_text(c) & parse_datetime(c).isNotNull())).alias("date")
+                 ).first()
+    if row["num"] is not False:
+        return [parse_number(c).asc_nulls_last()]
+    if row["date"]:
+        return [parse_datetime(c).asc_nulls_last()]
+    return [c.asc_nulls_last()]

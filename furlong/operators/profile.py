@@ -50,3 +50,9 @@ def profile_table(df: DataFrame) -> DataFrame:
     miss = missing_counts(df).select(F.lit("missing").alias("metric"), "column_name",
                                      F.col("value").cast("bigint"))
     return head.unionByName(ncols).unionByName(dups).unionByName(miss)
+
+
+def distinct_values(df: DataFrame, col: str, limit: int = 1000) -> DataFrame:
+    """Distinct non-null values of ``col`` in ascending order, the first ``limit``."""
+    c = F.col(f"`{col}`")
+    return df.select(c.alias(col)).where(c.isNotNull()).distinct().orderBy(col).limit(limit)
