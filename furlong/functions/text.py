@@ -25,12 +25,16 @@ def nfkc_trim_text(value: str | None) -> str | None:
     return unicodedata.normalize("NFKC", value).strip()
 
 
-@F.pandas_udf(T.StringType())
-def nfkc_trim(values: pd.Series) -> pd.Series:
+def _nfkc_trim_batch(values: pd.Series) -> pd.Series:
     """Vectorized :func:`nfkc_trim_text` over a batch of strings."""
     return values.map(nfkc_trim_text, na_action="ignore")
 
 
+# Marked nondeterministic only so the optimizer never copies a predicate on it
+# through a join onto the large side, where it would run once per row.
+nfkc_trim = F.pandas_udf(_nfkc_trim_batch, T.StringType()).asNondeterministic()
+
+
 def normalized_values(df: DataFrame, column: str, out: str) -> DataFrame:
     """Mapping table: each distinct non-null raw value of ``column`` and its normal form."""
     from furlong.session import ship_package

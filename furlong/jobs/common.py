@@ -35,11 +35,13 @@ def current(spark: SparkSession, root: str) -> DataFrame:
     return current_results(results(spark, root))
 
 
-def keep_normalized(df: DataFrame, column: str, value: str) -> DataFrame:
+def keep_normalized(df: DataFrame, column: str, value: str, spellings_from: DataFrame | None = None) -> DataFrame:
     """Rows whose ``column``, NFKC-normalized and trimmed, equals ``value``.
 
     The raw spellings that normalize to ``value`` are found among the distinct
-    values and applied as a semi-join, so the UDF never sees every row.
+    values (of ``spellings_from`` when given, a cheaper superset such as the
+    raw table) and applied as a semi-join, so the UDF never sees every row.
     """
-    spellings = normalized_values(df, column, "__norm").where(F.col("__norm") == value)
+    source = df if spellings_from is None else spellings_from
+    spellings = normalized_values(source, column, "__norm").where(F.col("__norm") == value)
     return df.join(spellings, df[column] == spellings["__raw"], "left_semi")

@@ -57,7 +57,7 @@ def runner_form_entry(spark: SparkSession, root: str) -> DataFrame:
     """
     raw = results(spark, root)
     feats = runner_form(current(spark, root), profile=raw.select("runner_id", "race_date"))
-    kept = keep_normalized(feats, "venue", MAIN_VENUE)
+    kept = keep_normalized(feats, "venue", MAIN_VENUE, spellings_from=raw.select("venue"))
     return kept.select("entry_id", "runner_id", "race_date", "finish_time",
                        "finish_time_lag_1", "finish_time_diff_1", "finish_time_rolling_3_mean",
                        "finish_time_past_mean", "finish_time_past_count")

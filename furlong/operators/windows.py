@@ -21,6 +21,11 @@ computed from per-bucket summaries:
 The bucket table has at most (hot groups x buckets) rows, both bounded by the
 table size over the bucket length, so it is broadcast behind that bound.  Only
 bucket boundaries are collected to the driver.
+
+The summaries read the input a second time, pruned to the group, sort and
+value columns; for an input that is itself the result of a shuffle this
+recomputes a narrow copy of it, which costs less than writing the whole
+input to shared storage and reading it back.
 """
 
 from __future__ import annotations
@@ -41,6 +46,7 @@ PAST_FUNCS = ("mean", "max", "min", "std", "count", "sum")
 # task (rows over shuffle partitions); the setting overrides the floor.
 HOT_ROWS_CONF = "spark.furlong.hotGroupRows"
 DEFAULT_MIN_HOT_ROWS = 100_000
+MIN_SEQUENCE_SPLIT_ROWS = 10_000
 
 # Hot groups: at most this many are split, each into at most this many buckets.
 MAX_HOT_GROUPS = 10_000
@@ -244,6 +250,9 @@ def _hot_buckets(source: DataFrame, group_cols, sort_col, row_key, hot_rows, fea
     total, largest = stats["total"] or 0, stats["largest"] or 0
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     floor = int(spark.conf.get(HOT_ROWS_CONF, str(DEFAULT_MIN_HOT_ROWS)))
+    if not gcols:
+        # one sequence over the whole table: split it as soon as it is not tiny
+        floor = min(floor, MIN_SEQUENCE_SPLIT_ROWS)
     chunk = hot_rows if hot_rows is not None else max(floor, math.ceil(total / (2 * parts)))
     if largest <= chunk:
         return None
@@ -284,7 +293,9 @@ def _bucketed(df: DataFrame, group_cols, sort_col, row_key, features, hot: DataF
     if group_cols:
         x = df.join(F.broadcast(hot), group_cols, "left")
     else:
-        x = df.crossJoin(F.broadcast(hot))
+        # one sequence: its bounds are a single small array, added as a literal
+        bounds = hot.first()["__bounds"]
+        x = df.withColumn("__bounds", F.array(*[F.lit(float(b)) for b in bounds]).cast("array<double>"))
     bucket = F.when(F.col("__bounds").isNull(), F.lit(0)).when(
         okey.isNull(), F.size("__bounds")).otherwise(
         F.size(F.filter("__bounds", lambda b: b <= okey)))
