@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import hashlib
 import json
+import os
 import time
 
 from pyspark.errors import AnalysisException
@@ -23,9 +24,26 @@ from pyspark.sql import DataFrame, SparkSession
 from furlong.session import workspace
 
 
+def _code_version() -> str:
+    """A digest of this package's source, so stored results of other code are never reused."""
+    import furlong
+    root = os.path.dirname(os.path.abspath(furlong.__file__))
+    h = hashlib.md5(furlong.__version__.encode("utf-8"))
+    for base, _, files in sorted(os.walk(root)):
+        for name in sorted(files):
+            if name.endswith(".py"):
+                with open(os.path.join(base, name), "rb") as fh:
+                    h.update(name.encode("utf-8"))
+                    h.update(fh.read())
+    return h.hexdigest()[:12]
+
+
+CODE_VERSION = _code_version()
+
+
 def stable_tag(*parts, prefix: str = "v_") -> str:
-    """A tag derived from the inputs of a job, so a rerun finds its own version."""
-    digest = hashlib.md5("|".join(str(p) for p in parts).encode("utf-8")).hexdigest()
+    """A tag derived from the inputs of a job and the code version, so a rerun finds its own version."""
+    digest = hashlib.md5("|".join([CODE_VERSION] + [str(p) for p in parts]).encode("utf-8")).hexdigest()
     return prefix + digest[:8]
 
 
