@@ -89,25 +89,24 @@ FROM scoring_entries
 def latest_result_versions(spark: SparkSession, root: str) -> DataFrame:
     """Merge the results feed into the stored current table and return it.
 
-    The current table is a stored dataset version; merging keeps per entry the
-    row with the greatest recorded_at, and a stored row wins a tie, so merging
-    the same input again leaves the table unchanged.  The new version's tag is
-    derived from the previous version and the input, so a rerun finds it.
+    The current table (one per feed folder) is a stored dataset version;
+    merging keeps per entry the row with the greatest recorded_at, and a
+    stored row wins a tie, so merging the same input again leaves the table
+    unchanged.  The new version's tag is derived from the previous version and
+    the input, so a rerun finds it.
     """
-    feed = results(spark, root)
-    try:
-        previous = read_version(spark, "current_results")
-        from furlong.sources.store import list_versions
-        prev_tag = list_versions(spark, "current_results")[-1]["tag"]
-    except FileNotFoundError:
-        previous, prev_tag = None, None
-    merged = merge_latest(previous, feed)
-    tag = stable_tag(prev_tag, table_path(root, "race_results"))
-    if prev_tag == tag:
+    from furlong.sources.store import list_versions
+    source = table_path(root, "race_results")
+    name = "current_results_" + stable_tag(source, prefix="")
+    versions = list_versions(spark, name)
+    previous = read_version(spark, name, versions[-1]["tag"]) if versions else None
+    prev_tag = versions[-1]["tag"] if versions else None
+    if versions and versions[-1].get("source") == source:
         return previous
-    write_version(merged, "current_results", tag, extra={"source": table_path(root, "race_results"),
-                                                         "previous": prev_tag})
-    return read_version(spark, "current_results", tag)
+    tag = stable_tag(prev_tag, source)
+    write_version(merge_latest(previous, results(spark, root)), name, tag,
+                  extra={"source": source, "previous": prev_tag})
+    return read_version(spark, name, tag)
 
 
 def merge_latest(stored: DataFrame | None, incoming: DataFrame) -> DataFrame:

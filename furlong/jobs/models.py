@@ -145,8 +145,8 @@ def early_stopping_curve(spark: SparkSession, root: str, max_rounds: int = 1000,
 
 
 def tune_hyperparameters(spark: SparkSession, root: str, n_trials: int = 20, timeout: float = 600.0,
-                         metric: str = "rmse", trial_rounds: int = 30, seed: int = 42,
-                         parallelism: int = 4) -> DataFrame:
+                         metric: str = "rmse", trial_rounds: int = 20, seed: int = 42,
+                         parallelism: int = 8) -> DataFrame:
     """Seeded random search of boosted-tree settings on an inner 80/20 split, best trial retrained.
 
     Trials run until all are done or the deadline passes.  Errors are minimized;

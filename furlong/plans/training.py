@@ -370,8 +370,8 @@ def _train_listwise(train: DataFrame, valid: DataFrame, prep: Preparation, param
     keep the lineage short.
     """
     rounds = lenient_int(params.get("n_estimators"), 100)
-    rounds = min(rounds, lenient_int(params.get("ranking_rounds"), 40))
-    lr = max(lenient_float(params.get("learning_rate"), 0.05), 0.1)
+    rounds = min(rounds, lenient_int(params.get("ranking_rounds"), 30))
+    lr = max(lenient_float(params.get("learning_rate"), 0.05), 0.2)
     depth = tree_depth(params)
     gain = F.pow(F.lit(2.0), F.col("label")) - 1
     state = train.select(key, group_col, "features", gain.alias("__gain")).withColumn("__score", F.lit(0.0))
