@@ -32,3 +32,43 @@ def test_results_stream_restart_gives_same_table(spark, sf0001, tmp_path):
     want = sorted(tuple(r) for r in con.execute(
         f"SELECT entry_id, recorded_at FROM ({CURRENT_SQL})").fetchall())
     assert [tuple(r) for r in a] == want
+
+
+def test_parse_requests_flags_bad_payloads(spark):
+    from furlong.plans.scoring import parse_requests
+    # made-up scoring requests for the test, including broken and empty payloads
+    rows = [(1, '{"race_date": "2026-11-06", "venue": "\\u98a8\\u898b\\u539f", "distance": 1000, '
+                '"odds": "12.5", "carried_weight": 53.5, "body_weight": null, "note": "x"}'),
+            (2, "{}"), (3, '{"venue": "A", "odds": 1.'), (4, "[1, 2]"), (5, '{"distance": "1600"}')]
+    out = {r["request_id"]: r for r in parse_requests(spark.createDataFrame(rows, "request_id bigint, payload string"))
+           .collect()}
+    assert out[1]["status"] == "ok" and out[1]["venue"] == "風見原" and out[1]["odds"] == 12.5
+    assert out[1]["distance"] == 1000 and out[1]["body_weight"] is None
+    assert [out[i]["status"] for i in (2, 3, 4)] == ["invalid"] * 3
+    assert out[3]["reason"] == "not a JSON object" and out[2]["reason"] == "empty object"
+    assert out[5]["distance"] == 1600
+
+
+def test_request_batches_answer_each_request_once(spark):
+    from pyspark.sql import functions as F
+    from furlong.streaming.requests import all_answers, score_batch
+    name, quarantine = f"answers_test_{os.getpid()}", f"quarantine_test_{os.getpid()}"
+
+    def scorer(ok, model_id):
+        return ok.select("request_id", "model_id", "received_at", "status",
+                         (F.col("distance") * 1.0).alias("prediction"),
+                         F.lit(None).cast("array<double>").alias("class_probs"))
+
+    run = score_batch(name, quarantine, scorer, [1])
+    # made-up requests for the test; request 2 is retried in the second batch
+    schema = "request_id bigint, received_at timestamp_ntz, model_id bigint, payload string"
+    import datetime as dt
+    t = dt.datetime(2026, 1, 1)
+    b0 = spark.createDataFrame([(1, t, 1, '{"distance": 1200}'), (2, t, 1, '{"distance": 1400}'),
+                                (3, t, 1, "{bad")], schema)
+    b1 = spark.createDataFrame([(2, t, 1, '{"distance": 1400}'), (4, t, 9, '{"distance": 1000}')], schema)
+    run(b0, 0)
+    run(b1, 1)
+    run(b1, 1)
+    got = {r["request_id"]: (r["status"], r["prediction"]) for r in all_answers(spark, name).collect()}
+    assert got == {1: ("ok", 1200.0), 2: ("ok", 1400.0), 3: ("invalid", None), 4: ("invalid", None)}
