@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from furlong.jobs.common import current, results
 from furlong.jobs.runner_windows import CURRENT_CTE

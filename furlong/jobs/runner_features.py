@@ -9,7 +9,6 @@ no single task holds it.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from furlong.jobs.common import current, keep_normalized, results
 from furlong.operators.windows import Diff, Lag, PastAgg, Rolling, ordered_features
