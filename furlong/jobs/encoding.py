@@ -152,3 +152,22 @@ def normalize_venue_names(spark: SparkSession, root: str) -> DataFrame:
         read_table(spark, root, "scoring_entries").select("venue"))
     counts = raw.where(F.col("venue").isNotNull()).groupBy("venue").agg(F.count(F.lit(1)).alias("rows"))
     return counts.select("venue", nfkc_trim(F.col("venue")).alias("venue_norm"), "rows")
+
+
+def venue_spelling_groups(spark: SparkSession, root: str) -> DataFrame:
+    """Raw venue spellings grouped by their normalized name, with row counts per table.
+
+    Shows which spelling variants feed each venue, so new variants can be
+    reviewed before they reach encoders and models.
+    """
+    ship_package(spark)
+    raw = (results(spark, root).select("venue", F.lit(1).alias("r"), F.lit(0).alias("s"))
+           .unionAll(read_table(spark, root, "scoring_entries").select("venue", F.lit(0).alias("r"),
+                                                                        F.lit(1).alias("s"))))
+    per = raw.where(F.col("venue").isNotNull()).groupBy("venue").agg(
+        F.sum("r").cast("bigint").alias("results_rows"), F.sum("s").cast("bigint").alias("scoring_rows"))
+    named = per.withColumn("venue_norm", nfkc_trim(F.col("venue")))
+    return named.groupBy("venue_norm").agg(
+        F.count(F.lit(1)).cast("int").alias("spellings"),
+        F.sum("results_rows").alias("results_rows"), F.sum("scoring_rows").alias("scoring_rows"),
+        F.sort_array(F.collect_list("venue")).alias("variants"))

@@ -89,3 +89,24 @@ def test_window_steps_are_fused(panel, capsys):
     assert plan.count("Exchange hashpartitioning(entity") == 1
 
 
+
+
+def test_venue_spelling_groups_match_python(spark, sf001):
+    import unicodedata
+    import duckdb
+    from furlong.jobs.encoding import venue_spelling_groups
+    con = duckdb.connect()
+    rows = con.execute(f"SELECT venue, 'r' FROM '{sf001}/race_results.parquet' WHERE venue IS NOT NULL "
+                       f"UNION ALL SELECT venue, 's' FROM '{sf001}/scoring_entries.parquet' "
+                       f"WHERE venue IS NOT NULL").fetchall()
+    want = {}
+    for venue, side in rows:
+        key = unicodedata.normalize("NFKC", venue).strip()
+        g = want.setdefault(key, {"r": 0, "s": 0, "v": set()})
+        g[side] += 1
+        g["v"].add(venue)
+    got = {r["venue_norm"]: r for r in venue_spelling_groups(spark, sf001).collect()}
+    assert set(got) == set(want)
+    for k, g in want.items():
+        assert (got[k]["results_rows"], got[k]["scoring_rows"]) == (g["r"], g["s"])
+        assert got[k]["variants"] == sorted(g["v"]) and got[k]["spellings"] == len(g["v"])
