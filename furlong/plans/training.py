@@ -52,8 +52,8 @@ DEFAULTS = {"n_estimators": 100, "learning_rate": 0.05, "num_leaves": 31, "max_d
             "bagging_freq": 0, "early_stopping_rounds": 20}
 
 
-# Boosting starts with this many rounds and doubles only while the stopping
-# rule has not fired, so early-stopped models never pay for unused rounds.
+# Boosting starts with this many rounds and goes to the full budget only when
+# the stopping rule has not fired, so early-stopped models skip unused rounds.
 START_ROUNDS = 50
 
 
@@ -248,8 +248,9 @@ def fit_boosted(estimator_factory, train: DataFrame, valid: DataFrame, loss: str
                 patience: int, start_rounds: int | None = None):
     """Boost with early stopping; returns (model at best round, curve, best, last).
 
-    Rounds grow geometrically until the stopping rule fires or ``max_rounds``
-    is reached; the returned model is refitted to the best round.
+    A first fit of ``start_rounds`` usually lets the stopping rule fire; if it
+    does not, one fit of ``max_rounds`` follows.  The returned model is
+    refitted to the best round unless that is the fit at hand.
     """
     rounds = min(max_rounds, start_rounds or max_rounds)
     while True:
@@ -258,7 +259,7 @@ def fit_boosted(estimator_factory, train: DataFrame, valid: DataFrame, loss: str
         best, last = early_stop_round(va, patience)
         if last < len(va) or rounds >= max_rounds:
             break
-        rounds = min(max_rounds, rounds * 2)
+        rounds = max_rounds
     final = model if best == rounds else estimator_factory(best).fit(train)
     return final, {"train": tr[:last], "valid": va[:last]}, best, last
 
