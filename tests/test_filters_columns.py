@@ -106,3 +106,27 @@ def test_formula_column_with_spaces(spark):
     assert df.select(compile_formula(df, "`my col` * 3")).first()[0] == 6.0
 
 
+
+
+def test_text_sort_key_reads_numbers_dates_or_text(spark):
+    from furlong.operators.ordering import text_sort_key
+
+    def order(values):
+        df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "i int, k string")
+        return [r["k"] for r in df.orderBy(*text_sort_key(df, "k"), "i").collect()]
+
+    assert order(["10", "2", "1"]) == ["1", "2", "10"]
+    assert order(["10", "2", "1", "x"]) == ["1", "10", "2", "x"]
+    assert order(["2024/3/2", "2024-03-01", None, "20240229"]) == ["20240229", "2024-03-01", "2024/3/2", None]
+
+
+def test_active_and_created_columns(spark, panel):
+    from furlong.plans.feature_sets import active_columns, created_columns
+    from furlong.plans.steps import fit_recipe
+    steps = [{"op": "log", "col": "x", "new_col": "x_ln"}, {"op": "onehot", "col": "cat"}]
+    out, _ = fit_recipe(panel, steps, row_key=["row_id"])
+    assert created_columns(out, panel).columns == ["x_ln", "cat_blue", "cat_green", "cat_red", "cat_nan"]
+    manifest = {"active_features": ["x_ln", "y", "missing"], "target": "y", "steps": steps}
+    assert active_columns(out, manifest).columns == ["x_ln"]
+    assert active_columns(out, {"active_features": [], "target": "y", "steps": steps},
+                          for_analysis=True).columns == ["x_ln"]
