@@ -55,7 +55,7 @@ def runner_form_entry(spark: SparkSession, root: str) -> DataFrame:
     normalized venue is the main venue.
     """
     raw = results(spark, root)
-    feats = runner_form(current(spark, root), profile=raw.select("runner_id", "race_date"))
+    feats = runner_form(current(spark, root), profile=raw.select("runner_id", "race_date", "entry_id"))
     kept = keep_normalized(feats, "venue", MAIN_VENUE, spellings_from=raw.select("venue"))
     return kept.select("entry_id", "runner_id", "race_date", "finish_time",
                        "finish_time_lag_1", "finish_time_diff_1", "finish_time_rolling_3_mean",

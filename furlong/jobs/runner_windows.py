@@ -83,14 +83,14 @@ def _runner(df: DataFrame, features, profile: DataFrame) -> DataFrame:
 def runner_lag_range(spark: SparkSession, root: str) -> DataFrame:
     """Previous one, two and three placings and odds of the same runner."""
     feats = [Lag(c, k) for c in ("finish_pos", "odds") for k in (1, 2, 3)]
-    out = _runner(current(spark, root), feats, results(spark, root).select("runner_id", "race_date"))
+    out = _runner(current(spark, root), feats, results(spark, root).select("runner_id", "race_date", "entry_id"))
     return out.select("entry_id", *[f.output() for f in feats])
 
 
 def runner_rolling_stats(spark: SparkSession, root: str) -> DataFrame:
     """Mean, max, min and sample std of the last five placings, current run included."""
     feats = [Rolling("finish_pos", 5, f) for f in ("mean", "max", "min", "std")]
-    out = _runner(current(spark, root), feats, results(spark, root).select("runner_id", "race_date"))
+    out = _runner(current(spark, root), feats, results(spark, root).select("runner_id", "race_date", "entry_id"))
     return out.select("entry_id", *[f.output() for f in feats])
 
 
@@ -98,7 +98,7 @@ def runner_past_aggregates(spark: SparkSession, root: str) -> DataFrame:
     """Strictly earlier finish-time statistics and mean odds (1 to 100) per runner."""
     feats = [PastAgg("finish_time", f, f"finish_time_past_{f}") for f in ("mean", "max", "min", "std", "count")]
     feats.append(PastAgg("odds", "mean", "odds_past_mean", lower=1, upper=100))
-    out = _runner(current(spark, root), feats, results(spark, root).select("runner_id", "race_date"))
+    out = _runner(current(spark, root), feats, results(spark, root).select("runner_id", "race_date", "entry_id"))
     return out.select("entry_id", *[f.output() for f in feats])
 
 
@@ -110,7 +110,7 @@ def global_lag_features(spark: SparkSession, root: str) -> DataFrame:
     """
     feats = [Lag("odds", 1), Diff("odds", 1), Rolling("odds", 3, "mean")]
     out = ordered_features(current(spark, root), [], "race_date", ["entry_id"], feats,
-                           profile=results(spark, root).select("race_date"))
+                           profile=results(spark, root).select("race_date", "entry_id"))
     return out.select("entry_id", *[f.output() for f in feats])
 
 

@@ -8,7 +8,8 @@ sort and one window operator.
 Hot groups.  A window partitioned by the group key runs each group in one
 task, so a group holding a large share of the table (a placeholder code, or no
 grouping at all) would serialize the job.  Groups larger than a fair task share
-are therefore split into ranges of the sort key ("buckets") and windowed per
+are therefore split into ranges of the sort key ("buckets"), cut further on
+the row key where one sort value alone is too large, and windowed per
 (group, bucket).  What a bucket needs from its predecessors is small and is
 computed from per-bucket summaries:
 
@@ -237,7 +238,9 @@ def _plain(df: DataFrame, group_cols, sort_col, row_key, features) -> DataFrame:
 def _hot_buckets(source: DataFrame, group_cols, sort_col, row_key, hot_rows, features):
     """Bucket bounds of the groups too large for one task, or None if there are none.
 
-    Returns a small DataFrame (group columns, ``__bounds`` array<double>).
+    Returns a small DataFrame (group columns, ``__bounds``: sorted split points
+    ``(o, k)`` of sort key and row key; ``k`` is minus infinity for a cut
+    between sort values).
     """
     spark = source.sparkSession
     okey = _order_key(source.schema[sort_col].dataType, _q(sort_col)) if sort_col else None
@@ -268,18 +271,43 @@ def _hot_buckets(source: DataFrame, group_cols, sort_col, row_key, hot_rows, fea
     bounds = (hot_rows_df.groupBy(*gcols)
               .agg(F.percentile_approx(okey, fractions, 10_000).alias("__q"),
                    F.count(F.lit(1)).alias("__n")))
-    rows = bounds.collect()
-    data = []
-    for r in rows:
+    points: dict = {}
+    for r in bounds.collect():
         q = r["__q"] or []
         k = max(1, min(n_buckets, math.ceil(r["__n"] / chunk)))
         picked = sorted({q[int(i * len(q) / k)] for i in range(1, k)} if k > 1 and q else set())
-        data.append(tuple(r[g] for g in group_cols) + ([float(x) for x in picked],))
+        points[tuple(r[g] for g in group_cols)] = [(float(x), -math.inf) for x in picked]
+    # A single sort value holding more than a bucket's rows is cut further on
+    # the row key, so ties never pin a large block of rows to one task.
+    rkey = _row_key_order(source, row_key)
+    if rkey is not None:
+        heavy = (hot_rows_df.groupBy(*gcols, okey.alias("__o")).agg(F.count(F.lit(1)).alias("__n"))
+                 .where(F.col("__n") > chunk))
+        if heavy.limit(1).count() > 0:
+            cut = (hot_rows_df.withColumn("__o", okey).join(F.broadcast(heavy), group_cols + ["__o"], "left_semi")
+                   .groupBy(*gcols, F.col("__o"))
+                   .agg(F.percentile_approx(rkey, fractions, 10_000).alias("__q"),
+                        F.count(F.lit(1)).alias("__n")))
+            for r in cut.collect():
+                q = r["__q"] or []
+                k = max(1, min(n_buckets, math.ceil(r["__n"] / chunk)))
+                picked = sorted({q[int(i * len(q) / k)] for i in range(1, k)} if k > 1 and q else set())
+                points.setdefault(tuple(r[g] for g in group_cols), []).extend(
+                    (float(r["__o"]), float(x)) for x in picked)
+    data = [key + (sorted(set(p)),) for key, p in points.items()]
+    point = T.StructType([T.StructField("o", T.DoubleType()), T.StructField("k", T.DoubleType())])
     schema = T.StructType([source.schema[g] for g in group_cols]
-                          + [T.StructField("__bounds", T.ArrayType(T.DoubleType()))])
+                          + [T.StructField("__bounds", T.ArrayType(point))])
     return spark.createDataFrame(data, schema)
 
 
+def _row_key_order(df: DataFrame, row_key: list[str]) -> Column | None:
+    """The row key as an ordered double when it is one numeric or time column."""
+    if len(row_key) != 1 or row_key[0] not in df.columns:
+        return None
+    return _order_key(df.schema[row_key[0]].dataType, _q(row_key[0]))
+
+
 def _bucketed(df: DataFrame, group_cols, sort_col, row_key, features, hot: DataFrame) -> DataFrame:
     cols = df.columns
     keys = [_q(g) for g in group_cols]
@@ -295,10 +323,22 @@ def _bucketed(df: DataFrame, group_cols, sort_col, row_key, features, hot: DataF
     else:
         # one sequence: its bounds are a single small array, added as a literal
         bounds = hot.first()["__bounds"]
-        x = df.withColumn("__bounds", F.array(*[F.lit(float(b)) for b in bounds]).cast("array<double>"))
+        x = df.withColumn("__bounds", F.array(*[
+            F.struct(F.lit(float(b["o"])).alias("o"), F.lit(float(b["k"])).alias("k")) for b in bounds])
+            .cast("array<struct<o:double,k:double>>"))
+    # bucket = number of split points at or before (sort key, row key); a
+    # missing sort key sorts last, a missing row key last among its ties
+    rk = _row_key_order(df, row_key)
+
+    def at_or_before(p):
+        same = p["o"] == okey
+        if rk is not None:
+            same = same & (rk.isNull() | (p["k"] <= rk))
+        return (p["o"] < okey) | same
+
     bucket = F.when(F.col("__bounds").isNull(), F.lit(0)).when(
         okey.isNull(), F.size("__bounds")).otherwise(
-        F.size(F.filter("__bounds", lambda b: b <= okey)))
+        F.size(F.filter("__bounds", at_or_before)))
     x = x.withColumn("__b", bucket.cast("int")).withColumn("__hot", F.col("__bounds").isNotNull())
     x = x.drop("__bounds")
     for i, f in enumerate(past):

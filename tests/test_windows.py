@@ -68,9 +68,13 @@ def _random_frame(spark, seed):
                                  "g string, t double, k bigint, v double")
 
 
-@pytest.mark.parametrize("groups", [["g"], []])
-def test_hot_split_matches_single_window(spark, groups):
+@pytest.mark.parametrize("groups,heavy", [(["g"], False), ([], False), (["g"], True), ([], True)])
+def test_hot_split_matches_single_window(spark, groups, heavy):
     df = _random_frame(spark, 7)
+    if heavy:
+        from pyspark.sql import functions as F
+        # most rows share one sort value, so the split must also cut on the row key
+        df = df.withColumn("t", F.when(F.col("k") % 5 != 0, F.lit(30.0)).otherwise(F.col("t")))
     feats = [Lag("v", 1), Lag("v", 3), Diff("v", 2), Rolling("v", 4, "std"), Rolling("v", 3, "max"),
              PastAgg("v", "sum", "s"), PastAgg("v", "mean", "m"), PastAgg("v", "std", "sd"),
              PastAgg("v", "min", "mn"), PastAgg("v", "count", "c", lower=-1.0, upper=1.0)]
