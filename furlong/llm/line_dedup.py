@@ -21,6 +21,8 @@ from furlong.session import ensure_checkpoint_dir
 
 #: Shorter lines are only compared for equality: one word is too much of them.
 MIN_WORDS = 8
+#: Halves have a multiple of this many words.
+STEP = 2
 
 
 def line_words(line: Column) -> Column:
@@ -28,15 +30,22 @@ def line_words(line: Column) -> Column:
     return F.array_remove(F.split(F.lower(F.translate(line, "\t\r\x0b\x0c", "    ")), " "), "")
 
 
-def _halves(words: Column, n: Column) -> Column:
-    """Hashed halves of a line as it compares with lines as long, and with lines one word shorter."""
-    out = []
-    for base in (n, n - 1):
-        left = F.floor(base / 2).cast("int")
-        right = base - left
-        for side, half in (("first", F.slice(words, 1, left)), ("second", F.slice(words, n - right + 1, right))):
-            out.append(F.struct(F.xxhash64(base, F.lit(side), half).alias("half"), (n - base).alias("longer")))
-    return F.array(*out)
+def _halves(words: Column) -> Column:
+    """Hashes of the first and second half of a line, two or four; empty for short lines.
+
+    Halves are half as long as the number of words rounded down to a multiple of STEP, so
+    lines of nearly the same length cut them alike.  A line of just that many words also
+    cuts them as the lines one word shorter do.
+    """
+    n = F.size(words)
+
+    def cut(length: Column) -> list[Column]:
+        size = F.floor(length / (2 * STEP)).cast("int") * STEP
+        return [F.xxhash64(size, F.lit(1), F.slice(words, 1, size)),
+                F.xxhash64(size, F.lit(2), F.slice(words, n - size + 1, size))]
+
+    return (F.when(n < MIN_WORDS, F.array().cast("array<bigint>"))
+            .when(n % (2 * STEP) == 0, F.array(*cut(n), *cut(n - 1))).otherwise(F.array(*cut(n))))
 
 
 def within_one_edit(a: Column, b: Column) -> Column:
@@ -47,45 +56,73 @@ def within_one_edit(a: Column, b: Column) -> Column:
     return F.when(at == 0, True).otherwise(same(1, 1) | same(1, 0) | same(0, 1))
 
 
-def near_repeats(docs: DataFrame, firsts: DataFrame) -> DataFrame:
-    """Keys (k1, k2) of lines that have an earlier line within one edit.
+def hashed_lines(docs: DataFrame) -> DataFrame:
+    """One row per text with the hash, number of words and hashed halves of every line."""
+    words = F.transform(F.split("text", "\n"), line_words)
+    return docs.select("doc_id", words.alias("words")).select(
+        "doc_id", F.transform("words", lambda w: F.xxhash64(w)).alias("keys"),
+        F.transform("words", lambda w: F.size(w)).alias("sizes"),
+        F.transform("words", _halves).alias("halves"))
+
+
+def _line(*values: str) -> Column:
+    """Rows of (pos, ...) from the parallel arrays of :func:`hashed_lines`, without blank lines."""
+    at = F.sequence(F.lit(0), F.size("keys") - 1)
+    rows = F.transform(at, lambda i: F.struct(i.alias("pos"), *(F.get(v, i).alias(v) for v in values)))
+    return F.inline(F.filter(rows, lambda r: r["sizes"] > 0))
+
+
+def _likely(hashed: DataFrame) -> DataFrame:
+    """Lines that share a half with another, by key, and what their partners need them to emit.
 
-    ``firsts`` has one row per distinct line: k1, k2, doc_id, pos, n and halves.  A line that shares
-    a half emits what its partners need: ``changes``, itself without each word, to meet lines as long;
-    ``shorter``, the same, to meet lines one word shorter; ``whole``, as it is, to meet longer ones.
+    ``changes``: the line without each word, to meet lines as long; ``shorter``: the same, to
+    meet lines one word shorter; ``whole``: the line as it is, to meet lines one word longer.
     """
-    halves = firsts.where(F.col("n") >= MIN_WORDS).select("k1", "k2", F.inline("halves"))
-    shared = (halves.groupBy("half").agg(F.sum(1 - F.col("longer")).alias("as_long"), F.sum("longer").alias("longer_ones"))
-              .where("as_long >= 1 and as_long + longer_ones >= 2"))
-    emits = (halves.join(shared, "half")
-             .groupBy("k1", "k2").agg(
-                 F.bool_or((F.col("longer") == 0) & (F.col("as_long") > 1)).alias("changes"),
-                 F.bool_or(F.col("longer") == 1).alias("shorter"),
-                 F.bool_or((F.col("longer") == 0) & (F.col("longer_ones") > 0)).alias("whole"))
-             .where("changes or shorter or whole"))
-    likely = firsts.drop("halves").join(emits, ["k1", "k2"]).checkpoint()
+    distinct = (hashed.select(_line("keys", "sizes", "halves")).where(F.size("halves") > 0)
+                .groupBy(F.col("keys").alias("key")).agg(F.first("sizes").alias("n"), F.first("halves").alias("halves")))
+    # the words that a line has beyond the shortest that can share this half
+    extra = F.when(F.col("i") < 2, F.col("n") % (2 * STEP)).otherwise(F.lit(2 * STEP))
+    halves = distinct.select("key", "n", F.posexplode("halves").alias("i", "half")).select("key", "half", extra.alias("extra"))
+    counts = halves.groupBy("half").agg(*(F.count_if(F.col("extra") == r).alias(f"n{r}") for r in range(2 * STEP + 1)))
+    names = [f"n{r}" for r in range(2 * STEP + 1)]
+    shared = counts.where(" + ".join(names) + " > 1").select("half", F.array(*names).alias("with_extra"))
+    others = lambda step: F.coalesce(F.try_element_at("with_extra", F.nullif(F.col("extra") + 1 + step, F.lit(0))), F.lit(0))
+    return (halves.join(shared, "half").groupBy("key")
+            .agg(F.bool_or(others(0) > 1).alias("changes"), F.bool_or(others(-1) > 0).alias("shorter"),
+                 F.bool_or(others(1) > 0).alias("whole"))
+            .where("changes or shorter or whole"))
+
+
+def near_repeats(docs: DataFrame, hashed: DataFrame) -> DataFrame:
+    """Keys of lines that have an earlier line within one edit."""
+    emits = _likely(hashed).checkpoint()
+    likely = (hashed.select("doc_id", _line("keys", "sizes")).withColumnRenamed("keys", "key")
+              .join(small_side(emits), "key")
+              .groupBy("key", "changes", "shorter", "whole").agg(F.min(F.struct("doc_id", "pos")).alias("place"))
+              .select("key", "changes", "shorter", "whole", "place.doc_id", "place.pos").checkpoint())
     texts = (docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("pos", "line"))
              .join(small_side(likely), ["doc_id", "pos"])
-             .select("k1", "k2", F.struct("doc_id", "pos").alias("place"), "n", "changes", "shorter", "whole",
+             .select(F.col("key").alias("line"), F.struct("doc_id", "pos").alias("place"), "changes", "shorter", "whole",
                      line_words(F.col("line")).alias("words")).checkpoint())
 
     # a deletion's hash combines the hashed (position, word) pairs that remain, later words one position lower
-    line = Window.partitionBy("k1", "k2")
+    line = Window.partitionBy("line")
     upto = line.orderBy("at").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     here, moved = F.xxhash64("at", "word"), F.xxhash64(F.col("at") - 1, "word")
     xor = lambda a, b: a.bitwiseXOR(b)
-    words = texts.select("k1", "k2", "place", "n", "changes", "shorter", "whole", F.posexplode("words").alias("at", "word"))
+    words = texts.select("line", "place", F.size("words").alias("n"), "changes", "shorter", "whole",
+                         F.posexplode("words").alias("at", "word"))
     deleted = (words.withColumn("here", here).withColumn("moved", moved)
                .withColumn("all", F.bit_xor("here").over(line))
                .withColumn("before", xor(F.bit_xor("here").over(upto), F.col("here")))
                .withColumn("after", xor(F.bit_xor("moved").over(line), F.bit_xor("moved").over(upto)))
                .withColumn("left", xor(F.col("before"), F.col("after"))))
     variant = lambda when, whole, *parts: F.when(when, F.struct(F.xxhash64(*parts).alias("key"), F.lit(whole).alias("is_whole")))
-    variants = (deleted.select("k1", "k2", "place", F.explode(F.array_compact(F.array(
+    variants = (deleted.select("line", "place", F.explode(F.array_compact(F.array(
         variant(F.col("changes"), None, F.lit("changed"), "n", "at", "left"),
         variant(F.col("shorter"), False, F.lit("length"), F.col("n") - 1, "left"),
         variant(F.col("whole") & (F.col("at") == 0), True, F.lit("length"), "n", "all")))).alias("v"))
-        .select("k1", "k2", "place", "v.key", "v.is_whole").checkpoint())
+        .select("line", "place", "v.key", "v.is_whole").checkpoint())
     earliest = (variants.groupBy("key").agg(
         F.min(F.when(F.coalesce("is_whole", F.lit(True)), F.col("place"))).alias("whole"),
         F.min(F.when(~F.coalesce("is_whole", F.lit(False)), F.col("place"))).alias("cut"), F.count("*").alias("c"))
@@ -93,10 +130,10 @@ def near_repeats(docs: DataFrame, firsts: DataFrame) -> DataFrame:
     # a changed word meets any deletion at its place, a whole line meets deletions and a deletion a whole line
     partner = F.when(F.col("is_whole"), F.col("cut")).otherwise(F.col("whole"))
     pairs = (variants.join(earliest, "key").withColumn("partner", partner).where("partner < place")
-             .groupBy("k1", "k2").agg(F.min("partner").alias("partner")))
+             .groupBy("line").agg(F.min("partner").alias("partner")))
     other = texts.select(F.col("place").alias("partner"), F.col("words").alias("theirs"))
-    return (pairs.join(texts.select("k1", "k2", "words"), ["k1", "k2"]).join(other, "partner")
-            .where(within_one_edit(F.col("words"), F.col("theirs"))).select("k1", "k2"))
+    return (pairs.join(texts.select("line", "words"), "line").join(other, "partner")
+            .where(within_one_edit(F.col("words"), F.col("theirs"))).select(F.col("line").alias("key")))
 
 
 def repeated_lines(docs: DataFrame) -> DataFrame:
@@ -106,20 +143,12 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     without a word never count as repeats.
     """
     ensure_checkpoint_dir(docs.sparkSession)
-    lines = (docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("pos", "line"))
-             .select("doc_id", "pos", line_words(F.col("line")).alias("words"))
-             .withColumn("n", F.size("words")).where("n > 0")
-             .select("doc_id", "pos", F.xxhash64("words").alias("k1"), F.hash("words").alias("k2"), "n",
-                     F.when(F.col("n") >= MIN_WORDS, _halves(F.col("words"), F.col("n"))).alias("halves"))
-             .checkpoint())
-    firsts = (lines.groupBy("k1", "k2").agg(
-        F.min(F.struct("doc_id", "pos")).alias("place"), F.count("*").alias("copies"),
-        F.first("n").alias("n"), F.first("halves").alias("halves"))
-        .select("k1", "k2", "place.doc_id", "place.pos", "copies", "n", "halves").checkpoint())
-    near = near_repeats(docs, firsts.drop("copies")).withColumn("near", F.lit(True))
-    repeats = (firsts.select("k1", "k2", F.struct("doc_id", "pos").alias("first"), "copies")
-               .join(near, ["k1", "k2"], "left").where("near or copies > 1"))
-    return (lines.select("doc_id", "pos", "k1", "k2").join(repeats, ["k1", "k2"])
+    hashed = hashed_lines(docs).checkpoint()
+    near = near_repeats(docs, hashed).withColumn("near", F.lit(True))
+    lines = hashed.select("doc_id", _line("keys", "sizes")).select("doc_id", "pos", F.col("keys").alias("key"))
+    repeats = (lines.groupBy("key").agg(F.min(F.struct("doc_id", "pos")).alias("first"), F.count("*").alias("copies"))
+               .join(near, "key", "left").where("near or copies > 1"))
+    return (lines.join(repeats, "key")
             .where(F.coalesce("near", F.lit(False)) | (F.struct("doc_id", "pos") != F.col("first")))
             .groupBy("doc_id").agg(F.sort_array(F.collect_set("pos")).alias("dropped")))
 
@@ -131,8 +160,8 @@ def drop_repeated_lines(docs: DataFrame) -> DataFrame:
     line repeats earlier ones keeps only such blank lines, if any.  A repeated row
     with the same doc_id and text counts as one document.
     """
-    dropped = repeated_lines(docs).checkpoint()
-    joined = docs.join(small_side(dropped, "size(dropped) + 4"), "doc_id", "left")
+    dropped = repeated_lines(docs)
+    joined = docs.join(dropped, "doc_id", "left")
     kept = F.filter(F.split("text", "\n"), lambda line, i: ~F.array_contains("dropped", i))
     return joined.select(
         *(docs[c] if c != "text" else
