@@ -9,7 +9,7 @@ from furlong.llm.decontamination import benchmark_leaks
 from furlong.llm.line_dedup import drop_repeated_lines
 from furlong.llm.ngram_join import near_duplicates
 from furlong.llm.quality_rules import COUNTS, judge_quality
-from furlong.llm.sentencepieces import decode_documents, encode_documents
+from furlong.llm.sentencepieces import encode_documents
 from furlong.llm.sharding import shard_documents
 from furlong.llm.token_counts import token_counts
 from furlong.llm.toxicity import score_toxicity, train_severity
@@ -56,7 +56,7 @@ def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
 
 def sentencepiece_round_trip(spark: SparkSession, root: str) -> DataFrame:
     """Number and digest of every document's piece ids, and digest of the text they decode to."""
-    decoded = decode_documents(encode_documents(read_table(spark, root, "documents")))
+    decoded = encode_documents(read_table(spark, root, "documents"), decode=True)
     return decoded.select(
         "doc_id", F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ",").cast("binary"), 256).alias("ids_sha256"),

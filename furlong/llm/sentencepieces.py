@@ -193,11 +193,13 @@ def _model(path: str | None) -> str:
     return path or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
 
 
-def encode_documents(docs: DataFrame, model: str | None = None) -> DataFrame:
+def encode_documents(docs: DataFrame, model: str | None = None, decode: bool = False) -> DataFrame:
     """doc_id and ``ids``, the piece ids of each whole text without begin or end ids.
 
     ``model`` is the path of a model file readable on the executors, by default
-    ``piece_bpe_32k.model`` in ``$TOKENIZER_DIR``.  Missing and empty texts have no ids.
+    ``piece_bpe_32k.model`` in ``$TOKENIZER_DIR``.  With ``decode``, ``text`` holds what the
+    ids decode to, in the same pass.  Missing and empty texts have no ids and decode to an
+    empty text; repeated rows stay.
     """
     ship_package(docs.sparkSession)
     path = _model(model)
@@ -206,11 +208,13 @@ def encode_documents(docs: DataFrame, model: str | None = None) -> DataFrame:
         for part in text_slices(batches):
             ids, count = coder(path).encode(strings(part))
             ends = np.concatenate([[0], np.cumsum(count)]).astype(np.int32)
-            yield pa.RecordBatch.from_arrays(
-                [part.column("doc_id"), pa.ListArray.from_arrays(pa.array(ends), pa.array(ids, pa.int32()))],
-                ["doc_id", "ids"])
+            columns = {"doc_id": part.column("doc_id"),
+                       "ids": pa.ListArray.from_arrays(pa.array(ends), pa.array(ids, pa.int32()))}
+            if decode:
+                columns["text"] = pa.array(coder(path).decode(ids, count), pa.string())
+            yield pa.RecordBatch.from_pydict(columns)
 
-    return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, ids array<int>")
+    return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, ids array<int>" + ", text string" * decode)
 
 
 def decode_documents(encoded: DataFrame, model: str | None = None) -> DataFrame:

@@ -1,6 +1,6 @@
 """Words, word hashes and shingles of whole texts, computed on flat numpy arrays.
 
-Arrow batches are cut into slices of about a million characters, so the
+Arrow batches are cut into slices of half a million bytes, so the
 working arrays of a task stay small whatever the batch holds; a single longer
 text makes a slice of its own.
 """
@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = 1 << 19
 TOKEN_BITS = 48
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
@@ -54,18 +54,19 @@ def text_column(compute: Callable[[list[str]], pa.Array], returns: str) -> Calla
     return F.arrow_udf(run, returns)
 
 
-@functools.cache
-def _powers(base: int, size: int) -> np.ndarray:
-    steps = np.full(size, base, np.uint64)
-    steps[0] = 1
-    return np.cumprod(steps)
+_POWERS: dict[int, np.ndarray] = {}
 
 
 def powers(base: np.uint64, n: int) -> np.ndarray:
-    """base ** 0 .. base ** (n - 1) modulo 2 ** 64."""
-    if n > 1 << 22:  # a very long text: not worth keeping
-        return _powers.__wrapped__(int(base), n)
-    return _powers(int(base), 1 << max(16, int(n).bit_length()))[:n]
+    """base ** 0 .. base ** (n - 1) modulo 2 ** 64; the longest table is kept unless a very long text asked for it."""
+    known = _POWERS.get(int(base))
+    if known is None or len(known) < n:
+        steps = np.full(max(1 << 16, int(n * 1.2)), base, np.uint64)
+        steps[0] = 1
+        known = np.cumprod(steps, out=steps)
+        if n <= 1 << 21:
+            _POWERS[int(base)] = known
+    return known[:n]
 
 
 def mix(x: np.ndarray) -> np.ndarray:

@@ -53,14 +53,15 @@ class SeverityModel:
     thresholds: np.ndarray
 
     def reach(self, texts: list[str]) -> np.ndarray:
-        """Chance of each text to reach each grade from 1 on."""
+        """Chance of each text to reach each grade from 1 on; none for a text without words."""
         row, feature = word_features(texts, self.weights != 0)
         score = np.bincount(row, weights=self.weights[feature], minlength=len(texts))
-        return 1 / (1 + np.exp(np.clip(self.thresholds - score[:, None], -50, 50)))
+        worded = np.array([any(map(str.isalnum, t)) for t in texts], float).reshape(-1, 1)
+        return worded / (1 + np.exp(np.clip(self.thresholds - score[:, None], -50, 50)))
 
 
 def fit_severity(row: np.ndarray, feature: np.ndarray, grade: np.ndarray,
-                 penalty: float = 2e-4, steps: int = 200, rate: float = 0.3) -> SeverityModel:
+                 penalty: float = 5e-4, steps: int = 200, rate: float = 0.3) -> SeverityModel:
     """Fit the model to texts given as (row, feature) pairs and their grades from 0."""
     n, levels = len(grade), max(1, int(grade.max(initial=0)))
     common = np.bincount(feature, minlength=1 << BITS) >= MIN_DOCS
@@ -144,7 +145,7 @@ def score_toxicity(docs: DataFrame, model: SeverityModel, limit: float = LIMIT)
     """doc_id, ``reach`` (chance to reach each grade), ``severity`` (expected grade) and ``toxic``.
 
     A document is toxic when its chance to reach grade 1 exceeds ``limit``.
-    Missing and empty texts have no words and the severity of such a text.
+    Missing texts and texts without words have severity 0.
     """
     reach = severity_column(docs.sparkSession, model)
     return (docs.select("doc_id", reach("text").alias("reach"))
