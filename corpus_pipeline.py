@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from furlong.llm.decontamination import with_leaks
 from furlong.llm.line_dedup import drop_repeated_lines
 from furlong.llm.ngram_join import near_duplicates
-from furlong.llm.sentencepieces import decode_documents, encode_documents
+from furlong.llm.sentencepieces import encode_documents
 from furlong.llm.sizes import small_side
 from furlong.llm.toxicity import LIMIT, severity_column, train_severity
 from furlong.session import workspace
@@ -51,7 +51,7 @@ def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, root: str) -> D
 
 def encode(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Piece ids of every document, with the text they decode to."""
-    return decode_documents(encode_documents(docs))
+    return encode_documents(docs, decode=True)
 
 
 STAGES = [
