@@ -62,23 +62,25 @@ def parse_number(text: Column) -> Column:
 def parse_integer_truncated(text: Column) -> Column:
     """Number text to bigint truncated toward zero; null when unparsable."""
     number = parse_number(text)
-    return F.when(number.isNotNull() & (F.abs(number) < F.lit(9.2e18)),
-                  F.when(number >= 0, F.floor(number)).otherwise(F.ceil(number)).cast("bigint"))
+    whole = F.when(number.isNotNull(), F.trim(text).try_cast("bigint"))  # exact beyond 2 ** 53
+    return F.coalesce(whole, F.when(number.isNotNull() & (F.abs(number) < F.lit(9.2e18)),
+                                    F.when(number >= 0, F.floor(number)).otherwise(F.ceil(number)).cast("bigint")))
 
 
 def to_number(c: Column, dt: T.DataType) -> Column:
-    """Any column as double: numbers keep their value (NaN to null), booleans 1/0,
+    """Any column as double: numbers keep their value, infinities too (NaN to null), booleans 1/0,
     timestamps as epoch microseconds, number text parsed, everything else null."""
     if isinstance(dt, T.BooleanType):
         return c.cast("double")
     if is_numeric_type(dt):
-        return finite_or_keep(c.cast("double"), T.DoubleType())
-    if isinstance(dt, T.TimestampNTZType):
-        return F.unix_micros(c.cast("timestamp")).cast("double")
+        return F.nanvl(c.cast("double"), F.lit(None).cast("double"))
+    if isinstance(dt, T.TimestampNTZType):  # from its fields, as a cast would shift it by the session's time zone
+        seconds = F.unix_date(c.cast("date")).cast("bigint") * 86400 + F.hour(c) * 3600 + F.minute(c) * 60
+        return (seconds * 1000000 + (F.extract(F.lit("SECOND"), c) * 1000000).cast("bigint")).cast("double")
     if isinstance(dt, T.TimestampType):
         return F.unix_micros(c).cast("double")
     if isinstance(dt, T.DateType):
-        return F.unix_micros(c.cast("timestamp")).cast("double")
+        return (F.unix_date(c).cast("bigint") * 86400000000).cast("double")
     if isinstance(dt, T.StringType):
         return parse_number(c)
     return F.lit(None).cast("double")

@@ -13,7 +13,7 @@ from furlong.operators.ordering import global_positions
 from furlong.operators.profile import profile_table
 from furlong.operators.sampling import sample_rows, split_by_group, split_random
 from furlong.sources.store import read_version, stable_tag, write_version
-from furlong.sources.tables import read_table, table_path
+from furlong.sources.tables import read_table, table_path, table_state
 
 CURRENT_SQL = """
 SELECT * FROM race_results
@@ -101,6 +101,7 @@ def latest_result_versions(spark: SparkSession, root: str) -> DataFrame:
     versions = list_versions(spark, name)
     previous = read_version(spark, name, versions[-1]["tag"]) if versions else None
     prev_tag = versions[-1]["tag"] if versions else None
+    source = table_state(spark, root, "race_results")
     if versions and versions[-1].get("source") == source:
         return previous
     tag = stable_tag(prev_tag, source)
@@ -123,7 +124,7 @@ def drop_feature_columns(spark: SparkSession, root: str) -> DataFrame:
     """Drop the chosen columns that exist and store the rest as a new version."""
     src = results(spark, root)
     kept = src.drop(*[c for c in DROP_COLUMNS if c in src.columns])
-    tag = stable_tag(table_path(root, "race_results"), "drop", *DROP_COLUMNS)
+    tag = stable_tag(table_state(spark, root, "race_results"), "drop", *DROP_COLUMNS)
     write_version(kept, "race_results_dropped", tag,
                   extra={"source": table_path(root, "race_results"), "dropped": DROP_COLUMNS})
     return read_version(spark, "race_results_dropped", tag)
@@ -186,7 +187,7 @@ def group_split_counts(spark: SparkSession, root: str, seed: int = 42) -> DataFr
 
 def sql_over_dataset(spark: SparkSession, root: str, query: str | None = None) -> DataFrame:
     """Run SQL against a stored version of the results exposed as ``target_table``."""
-    tag = stable_tag(table_path(root, "race_results"), "sql_source")
+    tag = stable_tag(table_state(spark, root, "race_results"), "sql_source")
     write_version(results(spark, root), "race_results", tag,
                   extra={"source": table_path(root, "race_results")})
     return run_sql(read_version(spark, "race_results", tag), query or DEFAULT_SQL)

@@ -12,7 +12,7 @@ from furlong.operators.encoders import apply_vocabulary, fit_vocabulary
 from furlong.plans.steps import fit_recipe
 from furlong.session import ship_package
 from furlong.sources.store import dataset_path, stable_tag
-from furlong.sources.tables import read_table
+from furlong.sources.tables import read_table, table_state
 
 SCALER_STEPS = [{"op": "scale_standard", "col": "carried_weight"},
                 {"op": "scale_minmax", "col": "odds"}]
@@ -63,7 +63,7 @@ FROM scoring_entries e LEFT JOIN enc ON e.jockey_id IS NOT DISTINCT FROM enc.joc
 
 
 def _state_path(spark: SparkSession, root: str, name: str) -> str:
-    return dataset_path(spark, name, stable_tag(root, name), kind="state")
+    return dataset_path(spark, name, stable_tag(table_state(spark, root, "race_results"), name), kind="state")
 
 
 def fit_scalers(spark: SparkSession, root: str) -> DataFrame:

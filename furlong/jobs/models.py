@@ -26,14 +26,14 @@ from furlong.plans import explain
 from furlong.plans.training import (DEFAULTS, TrainedModel, _gbt_regressor, evaluate, fit_boosted,
                                     random_params, to_json, train_model)
 from furlong.sources.store import dataset_path, read_manifest, stable_tag
-from furlong.sources.tables import table_path
+from furlong.sources.tables import table_state
 
 CATEGORICAL = ["surface", "going", "venue"]
 KMEANS_COLUMNS = ["odds", "carried_weight", "distance", "body_weight"]
 
 
 def model_path(spark: SparkSession, root: str, name: str, params: dict) -> str:
-    return dataset_path(spark, name, stable_tag(table_path(root, "race_results"), name, to_json(params)),
+    return dataset_path(spark, name, stable_tag(table_state(spark, root, "race_results"), name, to_json(params)),
                         kind="models")
 
 

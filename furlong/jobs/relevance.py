@@ -11,7 +11,7 @@ from furlong.operators import relevance
 from furlong.operators.autogen import select_features
 from furlong.plans.steps import fit_recipe, parse_steps
 from furlong.sources.store import dataset_path, stable_tag
-from furlong.sources.tables import read_table
+from furlong.sources.tables import read_table, table_state
 
 TARGET = "finish_time"
 
@@ -214,7 +214,7 @@ def auto_generate_features(spark: SparkSession, root: str, feature_set_id: int =
     steps = [s for s in parse_steps(row["steps"]) if s.get("op") == "auto_gen"]
     _, fitted = fit_recipe(current(spark, root), steps)
     fitted.save(spark, dataset_path(spark, f"auto_gen_{feature_set_id}",
-                                    stable_tag(root, feature_set_id), kind="state"))
+                                    stable_tag(table_state(spark, root, "race_results"), feature_set_id), kind="state"))
     survivors = fitted.states[0]["survivors"]
     return spark.createDataFrame([(s,) for s in survivors], "feature string")
 

@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 
 from furlong.functions.numeric import finite
 
-# Widest pool the selection statistics are computed for in one aggregate.
-MAX_POOL = 200
+# Aggregates computed in one pass; wider pools take more passes.
+AGGREGATES_PER_PASS = 2000
 
 
 def _q(name: str) -> Column:
@@ -77,6 +77,14 @@ def unary_transforms(cols: list[str]) -> dict[str, Column]:
     return out
 
 
+def _aggregate(df: DataFrame, columns: list) -> dict:
+    """Global aggregates, AGGREGATES_PER_PASS at a time."""
+    out = {}
+    for at in range(0, len(columns), AGGREGATES_PER_PASS):
+        out.update(df.agg(*columns[at:at + AGGREGATES_PER_PASS]).first().asDict())
+    return out
+
+
 def filled_statistics(df: DataFrame, cols: list[str]) -> tuple[dict, dict, dict]:
     """Population variance and pairwise Pearson r of the mean-filled columns.
 
@@ -84,11 +92,9 @@ def filled_statistics(df: DataFrame, cols: list[str]) -> tuple[dict, dict, dict]
     Returns (variance by column, r by (a, b), mean by column); a column with no
     value has variance None; a constant column has r = 0 with every column.
     """
-    if len(cols) > MAX_POOL:
-        raise ValueError(f"{len(cols)} columns exceed the selection width {MAX_POOL}")
     vals = {c: finite(_q(c)) for c in cols}
-    first = df.agg(*[F.avg(vals[c]).alias(f"m{i}") for i, c in enumerate(cols)],
-                   F.count(F.lit(1)).alias("n")).first()
+    first = _aggregate(df, [F.count(F.lit(1)).alias("n"), *(
+        f(vals[c]).alias(f"{k}{i}") for i, c in enumerate(cols) for k, f in (("m", F.avg), ("lo", F.min), ("hi", F.max)))])
     means = {c: first[f"m{i}"] for i, c in enumerate(cols)}
     n = first["n"]
     centred = {c: F.coalesce(vals[c] - F.lit(means[c]), F.lit(0.0)) if means[c] is not None
@@ -96,10 +102,12 @@ def filled_statistics(df: DataFrame, cols: list[str]) -> tuple[dict, dict, dict]
     aggs = [F.sum(centred[c] * centred[c]).alias(f"v{i}") for i, c in enumerate(cols)]
     pairs = list(itertools.combinations(range(len(cols)), 2))
     aggs += [F.sum(centred[cols[i]] * centred[cols[j]]).alias(f"c{i}_{j}") for i, j in pairs]
-    second = df.agg(*aggs).first() if n else None
+    second = _aggregate(df, aggs) if n else None
     var = {}
     for i, c in enumerate(cols):
-        var[c] = None if means[c] is None or not n else second[f"v{i}"] / n
+        # a rounded mean leaves a constant column a tiny variance
+        constant = first[f"lo{i}"] == first[f"hi{i}"]
+        var[c] = None if means[c] is None or not n else 0.0 if constant else second[f"v{i}"] / n
     corr = {}
     for i, j in pairs:
         a, b = cols[i], cols[j]

@@ -14,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from furlong.session import ensure_checkpoint_dir
+
 _LOCAL_BITS = 33
 
 
@@ -22,8 +24,10 @@ def global_positions(df: DataFrame, order: list[Column], name: str = "position",
     """Add a 1-based position in ``order``, which must be a total order."""
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ensure_checkpoint_dir(spark)
+    # stored once: a second range shuffle would sample other bounds, and the counts would not fit
     ranged = df.repartitionByRange(n, *order).sortWithinPartitions(*order) \
-        .withColumn("__mid", F.monotonically_increasing_id())
+        .withColumn("__mid", F.monotonically_increasing_id()).checkpoint()
     part = F.shiftright(F.col("__mid"), _LOCAL_BITS)
     counts = ranged.groupBy(part.alias("__part")).agg(F.count(F.lit(1)).alias("__n"))
     offsets = counts.withColumn(

@@ -58,9 +58,9 @@ START_ROUNDS = 50
 
 
 def tree_depth(params: dict) -> int:
-    """MLlib depth covering ``num_leaves`` leaves, capped by a positive ``max_depth``."""
+    """Largest MLlib depth with at most ``num_leaves`` leaves, capped by a positive ``max_depth``."""
     leaves = max(2, lenient_int(params.get("num_leaves"), 31))
-    depth = max(1, math.ceil(math.log2(leaves)))
+    depth = max(1, math.floor(math.log2(leaves)))
     cap = lenient_int(params.get("max_depth"), -1)
     if cap and cap > 0:
         depth = min(depth, cap)
@@ -298,7 +298,7 @@ def train_model(df: DataFrame, task: str, target: str | None, features: list[str
                           extra={"best_round": best, "last_round": last, "curve": curve})
     elif task == "random_forest":
         rf = RandomForestRegressor(featuresCol="features", labelCol="label", numTrees=rounds,
-                                   maxDepth=min(tree_depth(params) + 3, 12),
+                                   maxDepth=tree_depth(params),
                                    minInstancesPerNode=lenient_int(params.get("min_child_samples"), 20),
                                    subsamplingRate=min(1.0, lenient_float(params.get("bagging_fraction"), 1.0)),
                                    bootstrap=True, maxBins=prep.max_bins(), seed=42,
