@@ -37,6 +37,7 @@ def text_slices(batches: Iterator[pa.RecordBatch], column: str = "text",
             to = max(at + 1, int(np.searchsorted(ends, done + limit, "right")))
             yield batch.slice(at, to - at)
             at = to
+        pa.default_memory_pool().release_unused()  # workers live on between stages
 
 
 def strings(batch: pa.RecordBatch, column: str = "text") -> list[str]:
