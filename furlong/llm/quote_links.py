@@ -59,20 +59,24 @@ def reply_links(messages: DataFrame) -> DataFrame:
 def threads(replies: DataFrame) -> DataFrame:
     """conv_id, turn, ``thread`` (the first turn of its chain of replies) and ``depth`` for linked messages.
 
-    Each round every message looks as far up again as it has seen, so the rounds
-    grow with the logarithm of the longest chain.
+    Each round the messages that have not met the start of their thread look as
+    far up again as they have seen, so the rounds grow with the logarithm of the
+    longest chain and soon concern long chains alone.
     """
-    seen = replies.select("conv_id", "turn", F.col("reply_to").alias("thread"), F.lit(1).alias("depth")).checkpoint()
+    climbing = replies.select("conv_id", "turn", F.col("reply_to").alias("thread"), F.lit(1).alias("depth")).checkpoint()
+    seen, settled = climbing, None
     while True:
         above = seen.select("conv_id", F.col("turn").alias("thread"), F.col("thread").alias("further"),
                             F.col("depth").alias("more"))
-        after = seen.join(above, ["conv_id", "thread"], "left").select(
+        after = climbing.join(above, ["conv_id", "thread"], "left").select(
             "conv_id", "turn", F.coalesce("further", "thread").alias("thread"),
             (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth"),
             F.col("further").isNotNull().alias("moved")).checkpoint()
-        seen = after.drop("moved")
-        if after.where("moved").isEmpty():
-            return seen
+        climbing, ended = after.where("moved").drop("moved"), after.where("not moved").drop("moved")
+        settled = ended if settled is None else settled.unionByName(ended)
+        if climbing.isEmpty():
+            return settled
+        seen = settled.unionByName(climbing)
 
 
 def link_quotes(conversations: DataFrame) -> DataFrame:
