@@ -14,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from furlong.functions.dates import is_date_text, parse_datetime
+from furlong.functions.numeric import NUMBER_PATTERN, parse_number
 from furlong.session import ensure_checkpoint_dir
 
 _LOCAL_BITS = 33
@@ -40,23 +42,27 @@ def global_positions(df: DataFrame, order: list[Column], name: str = "position",
             .drop("__mid", "__part", "__offset"))
 
 
-def text_sort_key(df: DataFrame, col: str) -> list[Column]:
-    """Sort keys reading a text column as numbers, else dates, else text.
-
-    One aggregate decides for the whole column: numbers when every non-null
-    value is a number, dates when every one is a date, text otherwise.  Use
-    as ``df.orderBy(*text_sort_key(df, col), row_key)``.
-    """
-    from furlong.functions.dates import is_date_text, parse_datetime
-    from furlong.functions.numeric import NUMBER_PATTERN, parse_number
-
+def text_order_kind(df: DataFrame, col: str) -> str:
+    """How a text column sorts: as ``number`` or ``date`` if all its values are such, else as ``text``."""
     c = F.col(f"`{col}`")
     present = c.isNotNull()
     row = df.agg(F.bool_and(F.when(present, F.trim(c).rlike(NUMBER_PATTERN))).alias("num"),
                  F.bool_and(F.when(present, is_date_text(c) & parse_datetime(c).isNotNull())).alias("date")
                  ).first()
     if row["num"] is not False:
-        return [parse_number(c).asc_nulls_last()]
-    if row["date"]:
-        return [parse_datetime(c).asc_nulls_last()]
-    return [c.asc_nulls_last()]
+        return "number"
+    return "date" if row["date"] else "text"
+
+
+def text_order_value(text: Column, kind: str) -> Column:
+    """The value that a text sorts by, under the kind of its column."""
+    return {"number": parse_number, "date": parse_datetime}.get(kind, lambda c: c)(text)
+
+
+def text_sort_key(df: DataFrame, col: str) -> list[Column]:
+    """Sort keys reading a text column as numbers, else dates, else text.
+
+    One aggregate decides for the whole column.  Use as
+    ``df.orderBy(*text_sort_key(df, col), row_key)``.
+    """
+    return [text_order_value(F.col(f"`{col}`"), text_order_kind(df, col)).asc_nulls_last()]

@@ -13,15 +13,16 @@ the row key where one sort value alone is too large, and windowed per
 (group, bucket).  What a bucket needs from its predecessors is small and is
 computed from per-bucket summaries:
 
-* running aggregates carry the count, sum, sum of squares, minimum and maximum
-  of all earlier buckets (a prefix over the bucket table);
-* lags and rolling frames receive the last ``H`` rows of the group before the
-  bucket ("halo" rows, ``H`` = the longest look-back), which are prepended to
-  the bucket and dropped after the window.
+* running aggregates carry the count, sum, squared deviation from the mean,
+  minimum and maximum of all earlier buckets (a prefix over the bucket table);
+* lags, leads and rolling frames receive the group's last rows before the
+  bucket and its first rows after it ("halo" rows, as many as the longest look
+  back and ahead), which join the bucket and are dropped after the window.
 
-The bucket table has at most (hot groups x buckets) rows, both bounded by the
-table size over the bucket length, so it is broadcast behind that bound.  Only
-bucket boundaries are collected to the driver.
+A bucket holds at least the table's rows over twice the shuffle partitions, so
+all groups together have at most about four buckets per shuffle partition.  The
+bucket table is broadcast, and the bucket boundaries are collected, behind that
+bound.  Text sort columns are read as numbers, else as dates, else as text.
 
 The summaries read the input a second time, pruned to the group, sort and
 value columns; for an input that is itself the result of a shuffle this
@@ -38,7 +39,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from furlong.functions.numeric import finite_or_keep
+from furlong.functions.numeric import finite_or_keep, to_number
+from furlong.operators.ordering import text_order_kind, text_order_value
 
 ROLLING_FUNCS = ("mean", "max", "min", "std")
 PAST_FUNCS = ("mean", "max", "min", "std", "count", "sum")
@@ -49,10 +51,6 @@ HOT_ROWS_CONF = "spark.furlong.hotGroupRows"
 DEFAULT_MIN_HOT_ROWS = 100_000
 MIN_SEQUENCE_SPLIT_ROWS = 10_000
 
-# Hot groups: at most this many are split, each into at most this many buckets.
-MAX_HOT_GROUPS = 10_000
-MAX_BUCKETS_PER_GROUP = 4_096
-
 
 @dataclass(frozen=True)
 class Lag:
@@ -119,7 +117,7 @@ def _q(name: str) -> Column:
 def _order_key(dt: T.DataType, c: Column) -> Column | None:
     """A double that orders like the sort column, for range buckets."""
     if isinstance(dt, T.TimestampNTZType):
-        return F.unix_micros(c.cast("timestamp")).cast("double")
+        return to_number(c, dt)
     if isinstance(dt, T.TimestampType):
         return F.unix_micros(c).cast("double")
     if isinstance(dt, T.DateType):
@@ -127,6 +125,9 @@ def _order_key(dt: T.DataType, c: Column) -> Column | None:
     if isinstance(dt, (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType,
                        T.DoubleType, T.DecimalType)):
         return c.cast("double")
+    if isinstance(dt, T.StringType):
+        # the first six bytes as a number: texts compare by their bytes
+        return F.conv(F.rpad(F.hex(F.substring(F.encode(c, "UTF-8"), 1, 6)), 12, "0"), 16, 10).cast("double")
     return None
 
 
@@ -154,14 +155,24 @@ def _validate(features: list[Feature]) -> None:
             raise ValueError(f"unknown group function {f.func!r}")
 
 
-def _lookback(features: list[Feature]) -> int:
-    h = 0
+def _reach(features: list[Feature]) -> tuple[int, int]:
+    """The most rows that any feature looks back and ahead."""
+    back = ahead = 0
     for f in features:
         if isinstance(f, (Lag, Diff)):
-            h = max(h, f.periods)
+            back, ahead = max(back, f.periods), max(ahead, -f.periods)
         elif isinstance(f, Rolling):
-            h = max(h, f.window - 1)
-    return h
+            back = max(back, f.window - 1)
+    return back, ahead
+
+
+def _merged_deviation(d1: Column, n1: Column, s1: Column, d2: Column, n2: Column, s2: Column) -> Column:
+    """Squared deviation from the mean of two sets joined, from each one's deviation, count and sum.
+
+    Works on the distance of the means, so values far from zero keep their digits.
+    """
+    apart = F.when((n1 > 0) & (n2 > 0), F.pow(s1 / n1 - s2 / n2, 2) * n1 * n2 / (n1 + n2))
+    return d1 + F.coalesce(d2, F.lit(0.0)) + F.coalesce(apart, F.lit(0.0))
 
 
 def _rolling_expr(v: Column, f: Rolling, frame: Window) -> Column:
@@ -176,10 +187,11 @@ def ordered_features(df: DataFrame, group_cols: list[str], sort_col: str | None,
     """Add ``features`` computed per group in (sort_col, row_key) order.
 
     ``group_cols`` may be empty (one sequence over the whole table).  Rows whose
-    group key has a null get null features.  ``hot_rows`` is the group size above
-    which a group is split into sort-key ranges; by default a group larger than
-    both ``spark.furlong.hotGroupRows`` (100,000) and the table over twice the
-    shuffle partition count is split.  ``profile`` is
+    group key has a null get null features.  A text ``sort_col`` orders as numbers
+    if all its values are numbers, as dates if all are dates, else as text.  A group
+    is split into sort-key ranges when it is larger than both ``hot_rows`` (default:
+    ``spark.furlong.hotGroupRows``, 100,000) and the table over twice the shuffle
+    partition count; the results do not depend on it.  ``profile`` is
     an optional cheaper frame with the same group and sort columns (such as the
     raw table before de-duplication) for sizing groups.
     """
@@ -188,6 +200,13 @@ def ordered_features(df: DataFrame, group_cols: list[str], sort_col: str | None,
         return df
     if sort_col is None and row_key:
         sort_col, row_key = row_key[0], list(row_key[1:])
+    if sort_col is not None and isinstance(df.schema[sort_col].dataType, T.StringType):
+        kind = text_order_kind(df, sort_col)
+        if kind != "text":
+            def ordered(x):
+                return x.withColumn("__order", text_order_value(_q(sort_col), kind))
+            return ordered_features(ordered(df), group_cols, "__order", row_key, features, hot_rows,
+                                    None if profile is None else ordered(profile)).drop("__order")
     hot = None
     if sort_col is not None or not group_cols:
         hot = _hot_buckets(df if profile is None else profile, group_cols, sort_col,
@@ -256,15 +275,11 @@ def _hot_buckets(source: DataFrame, group_cols, sort_col, row_key, hot_rows, fea
     if not gcols:
         # one sequence over the whole table: split it as soon as it is not tiny
         floor = min(floor, MIN_SEQUENCE_SPLIT_ROWS)
-    chunk = hot_rows if hot_rows is not None else max(floor, math.ceil(total / (2 * parts)))
+    chunk = max(floor if hot_rows is None else hot_rows, math.ceil(total / (2 * parts)))
     if largest <= chunk:
         return None
     hot_groups = counts.where(F.col("count") > chunk)
-    if gcols:
-        n_hot = hot_groups.count()
-        if n_hot > MAX_HOT_GROUPS:
-            raise ValueError(f"{n_hot} groups exceed {chunk} rows; raise hot_rows")
-    n_buckets = min(MAX_BUCKETS_PER_GROUP, math.ceil(largest / chunk))
+    n_buckets = math.ceil(largest / chunk)
     fractions = [i / n_buckets for i in range(1, n_buckets)]
     hot_rows_df = source.join(F.broadcast(hot_groups.select(*group_cols)), group_cols, "left_semi") \
         if gcols else source
@@ -278,8 +293,10 @@ def _hot_buckets(source: DataFrame, group_cols, sort_col, row_key, hot_rows, fea
         picked = sorted({q[int(i * len(q) / k)] for i in range(1, k)} if k > 1 and q else set())
         points[tuple(r[g] for g in group_cols)] = [(float(x), -math.inf) for x in picked]
     # A single sort value holding more than a bucket's rows is cut further on
-    # the row key, so ties never pin a large block of rows to one task.
-    rkey = _row_key_order(source, row_key)
+    # the row key, so ties never pin a large block of rows to one task.  Texts
+    # that share their first bytes are no ties, so they stay together.
+    text = isinstance(source.schema[sort_col].dataType, T.StringType)
+    rkey = None if text else _row_key_order(source, row_key)
     if rkey is not None:
         heavy = (hot_rows_df.groupBy(*gcols, okey.alias("__o")).agg(F.count(F.lit(1)).alias("__n"))
                  .where(F.col("__n") > chunk))
@@ -312,7 +329,7 @@ def _bucketed(df: DataFrame, group_cols, sort_col, row_key, features, hot: DataF
     cols = df.columns
     keys = [_q(g) for g in group_cols]
     okey = _order_key(df.schema[sort_col].dataType, _q(sort_col))
-    look = _lookback(features)
+    back, ahead = _reach(features)
     past = [f for f in features if isinstance(f, PastAgg)]
     value_cols = sorted({f.col for f in features if not isinstance(f, PastAgg)})
 
@@ -351,42 +368,54 @@ def _bucketed(df: DataFrame, group_cols, sort_col, row_key, features, hot: DataF
     x = x.withColumn("__bucket_pos", F.row_number().over(w)) \
          .withColumn("__bucket_rows", F.count(F.lit(1)).over(Window.partitionBy(*part)))
 
-    # Per (hot group, bucket): summary of the past inputs and its last rows.
+    # Per (hot group, bucket): summary of the past inputs, its first and last rows.
     hot_x = x.where("__hot")
     stat_aggs = [F.count(F.lit(1)).alias("__rows")]
     for i, _ in enumerate(past):
         p = F.col(f"__p{i}")
         stat_aggs += [F.count(p).alias(f"__c{i}"), F.sum(p).alias(f"__s{i}"),
-                      F.sum(p * p).alias(f"__ss{i}"), F.min(p).alias(f"__mn{i}"),
+                      (F.var_pop(p) * F.count(p)).alias(f"__d{i}"), F.min(p).alias(f"__mn{i}"),
                       F.max(p).alias(f"__mx{i}")]
     summary = hot_x.groupBy(*keys, F.col("__b")).agg(*stat_aggs)
     halo_fields = [_q(sort_col).alias("__sort")] + [_q(k).alias(f"__k{j}") for j, k in enumerate(row_key)] \
         + [F.col(f"__v_{c}") for c in value_cols] + [F.col(f"__p{i}") for i in range(len(past))]
-    if look > 0:
-        tails = (hot_x.where(F.col("__bucket_rows") - F.col("__bucket_pos") < look)
-                 .groupBy(*keys, F.col("__b"))
-                 .agg(F.sort_array(F.collect_list(F.struct(F.col("__bucket_pos"), *halo_fields))).alias("__tail")))
-        summary = summary.join(tails, group_cols + ["__b"], "left")
+    edges = {"__tail": F.col("__bucket_rows") - F.col("__bucket_pos") < back,
+             "__head": F.col("__bucket_pos") <= ahead}
+    if back or ahead:
+        row = F.struct(F.col("__bucket_pos"), *halo_fields)
+        ends = (hot_x.where(edges["__tail"] | edges["__head"]).groupBy(*keys, F.col("__b"))
+                .agg(*[F.sort_array(F.collect_list(F.when(at, row))).alias(name) for name, at in edges.items()]))
+        summary = summary.join(ends, group_cols + ["__b"], "left")
 
     wb = Window.partitionBy(*keys).orderBy("__b")
     before = wb.rowsBetween(Window.unboundedPreceding, -1)
-    carry_exprs = []
+    carry_cols = {}
     for i, _ in enumerate(past):
-        carry_exprs += [F.sum(f"__c{i}").over(before).alias(f"__cc{i}"),
-                        F.sum(f"__s{i}").over(before).alias(f"__cs{i}"),
-                        F.sum(f"__ss{i}").over(before).alias(f"__css{i}"),
-                        F.min(f"__mn{i}").over(before).alias(f"__cmn{i}"),
-                        F.max(f"__mx{i}").over(before).alias(f"__cmx{i}")]
-    if look > 0:
-        prev = F.flatten(F.collect_list("__tail").over(wb.rowsBetween(-look, -1)))
-        carry_exprs.append(F.when(F.size(prev) > look, F.slice(prev, -look, look))
-                           .otherwise(prev).alias("__halo"))
-    carry = summary.select(*keys, F.col("__b"), *carry_exprs)
-
-    # Attach carries (small, broadcast) and prepend halo rows to each bucket.
-    x = x.join(F.broadcast(carry.drop("__halo") if look > 0 else carry), group_cols + ["__b"], "left")
+        carry_cols |= {f"__cc{i}": F.coalesce(F.sum(f"__c{i}").over(before), F.lit(0)),
+                       f"__cs{i}": F.coalesce(F.sum(f"__s{i}").over(before), F.lit(0.0)),
+                       f"__cmn{i}": F.min(f"__mn{i}").over(before),
+                       f"__cmx{i}": F.max(f"__mx{i}").over(before)}
+    if back or ahead:
+        none = F.slice(F.flatten(F.array("__tail")), 1, 0)
+        prev = F.flatten(F.collect_list("__tail").over(wb.rowsBetween(-back, -1))) if back else none
+        following = F.flatten(F.collect_list("__head").over(wb.rowsBetween(1, ahead))) if ahead else none
+        carry_cols["__halo"] = F.concat(
+            F.when(F.size(prev) > back, F.slice(prev, -back, back)).otherwise(prev) if back else none,
+            F.slice(following, 1, ahead))
+    carry = summary.withColumns(carry_cols)
+    # squared deviations of all earlier buckets: each bucket adds its own and its distance from those before
+    carry = carry.withColumns({
+        f"__cd{i}": F.coalesce(F.sum(_merged_deviation(
+            F.lit(0.0), F.col(f"__cc{i}"), F.col(f"__cs{i}"),
+            F.col(f"__d{i}"), F.col(f"__c{i}"), F.col(f"__s{i}"))).over(before), F.lit(0.0))
+        for i, _ in enumerate(past)})
+    carry = carry.select(*keys, "__b", *[c for c in carry.columns if c.startswith(("__cc", "__cs", "__cd", "__cm"))],
+                         *(["__halo"] if back or ahead else []))
+
+    # Attach carries (small, broadcast) and add the halo rows to each bucket.
+    x = x.join(F.broadcast(carry.drop("__halo")), group_cols + ["__b"], "left")
     x = x.withColumn("__is_halo", F.lit(False))
-    if look > 0:
+    if back or ahead:
         halo = (carry.where(F.size("__halo") > 0)
                 .select(*keys, F.col("__b"), F.explode("__halo").alias("__h")))
         halo_cols = {}
@@ -398,7 +427,7 @@ def _bucketed(df: DataFrame, group_cols, sort_col, row_key, features, hot: DataF
             elif name in row_key:
                 halo_cols[name] = F.col(f"__h.__k{row_key.index(name)}")
             elif name.startswith("__v_") or (name.startswith("__p") and name[3:].isdigit()):
-                halo_cols[name] = F.col(f"__h.{name}")
+                halo_cols[name] = F.col(f"__h.`{name}`")
             elif name == "__is_halo":
                 halo_cols[name] = F.lit(True)
             else:
@@ -422,9 +451,10 @@ def _bucketed(df: DataFrame, group_cols, sort_col, row_key, features, hot: DataF
         else:
             i = past.index(f)
             p = F.when(~F.col("__is_halo"), F.col(f"__p{i}"))
-            n = F.count(p).over(runb) + F.coalesce(F.col(f"__cc{i}"), F.lit(0))
-            s = F.coalesce(F.sum(p).over(runb), F.lit(0.0)) + F.coalesce(F.col(f"__cs{i}"), F.lit(0.0))
-            ss = F.coalesce(F.sum(p * p).over(runb), F.lit(0.0)) + F.coalesce(F.col(f"__css{i}"), F.lit(0.0))
+            n_before = F.coalesce(F.col(f"__cc{i}"), F.lit(0))
+            s_before = F.coalesce(F.col(f"__cs{i}"), F.lit(0.0))
+            n_here, s_here = F.count(p).over(runb), F.coalesce(F.sum(p).over(runb), F.lit(0.0))
+            n, s = n_before + n_here, s_before + s_here
             if f.func == "count":
                 e = n.cast("bigint")
             elif f.func == "mean":
@@ -436,7 +466,9 @@ def _bucketed(df: DataFrame, group_cols, sort_col, row_key, features, hot: DataF
             elif f.func == "max":
                 e = F.greatest(F.max(p).over(runb), F.col(f"__cmx{i}"))
             else:
-                e = F.when(n > 1, F.sqrt(F.greatest((ss - s * s / n) / (n - 1), F.lit(0.0))))
+                squares = _merged_deviation(F.coalesce(F.col(f"__cd{i}"), F.lit(0.0)), n_before, s_before,
+                                            F.var_pop(p).over(runb) * n_here, n_here, s_here)
+                e = F.when(n > 1, F.sqrt(squares / (n - 1)))
             if f.func != "count":
                 e = e.cast("double")
         exprs[f.output()] = F.when(guard, e) if guard is not None else e

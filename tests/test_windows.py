@@ -75,7 +75,7 @@ def test_hot_split_matches_single_window(spark, groups, heavy):
         from pyspark.sql import functions as F
         # most rows share one sort value, so the split must also cut on the row key
         df = df.withColumn("t", F.when(F.col("k") % 5 != 0, F.lit(30.0)).otherwise(F.col("t")))
-    feats = [Lag("v", 1), Lag("v", 3), Diff("v", 2), Rolling("v", 4, "std"), Rolling("v", 3, "max"),
+    feats = [Lag("v", 1), Lag("v", 3), Lag("v", -2), Diff("v", 2), Diff("v", -1), Rolling("v", 4, "std"), Rolling("v", 3, "max"),
              PastAgg("v", "sum", "s"), PastAgg("v", "mean", "m"), PastAgg("v", "std", "sd"),
              PastAgg("v", "min", "mn"), PastAgg("v", "count", "c", lower=-1.0, upper=1.0)]
     plain = ordered_features(df, groups, "t", ["k"], feats, hot_rows=10 ** 9).toPandas().set_index("k")
@@ -100,3 +100,21 @@ def test_changing_a_later_row_never_changes_the_past(spark):
     for c in ("v_lag_1", "m"):
         a, b = base.loc[others, c].astype(float), after.loc[others, c].astype(float)
         assert (np.isclose(a, b) | (a.isna() & b.isna())).all()
+
+
+def test_split_groups_keep_the_digits_of_large_values(spark):
+    df = spark.range(1000).selectExpr("id AS k", "'a' AS g", "1e9 + (id % 7) / 100 AS v")
+    feats = [PastAgg("v", "std", "sd")]
+    plain = ordered_features(df, ["g"], "k", [], feats, hot_rows=10 ** 9).toPandas().set_index("k")["sd"]
+    split = ordered_features(df, ["g"], "k", [], feats, hot_rows=100).toPandas().set_index("k")["sd"]
+    assert np.allclose(plain[2:], split[plain.index][2:], rtol=1e-3)
+
+
+@pytest.mark.parametrize("text", ["id", "concat('2024/', 1 + id div 28, '/', 1 + id % 28)",
+                                  "concat('round ', lpad(id, 3, '0'))"])
+@pytest.mark.parametrize("hot_rows", [10 ** 9, 30])
+def test_text_sort_columns_order_by_their_values(spark, text, hot_rows):
+    df = spark.range(300).selectExpr("id AS k", "'a' AS g", f"CAST({text} AS string) AS t", "id AS v")
+    out = ordered_features(df, ["g"], "t", ["k"], [Lag("v", 1)], hot_rows=hot_rows)
+    assert out.columns == ["k", "g", "t", "v", "v_lag_1"]
+    assert out.where("NOT (v_lag_1 <=> IF(v = 0, NULL, v - 1))").count() == 0
