@@ -23,8 +23,8 @@ from furlong.jobs.relevance import finish_band
 from furlong.operators import metrics
 from furlong.operators.sampling import split_random
 from furlong.plans import explain
-from furlong.plans.training import (DEFAULTS, TrainedModel, _gbt_regressor, evaluate, fit_boosted,
-                                    random_params, to_json, train_model)
+from furlong.plans.training import (DEFAULTS, Preparation, TrainedModel, _gbt_classifier, _gbt_regressor, evaluate,
+                                    fit_boosted, random_params, to_json, train_model)
 from furlong.sources.store import dataset_path, read_manifest, stable_tag
 from furlong.sources.tables import table_state
 
@@ -109,14 +109,12 @@ def train_random_forest_model(spark: SparkSession, root: str) -> DataFrame:
     return _metrics_row(spark, tm, ["val_rmse", "val_mae", "val_r2", "train_rmse"])
 
 
-def _regression_frames(spark: SparkSession, root: str, tm_prep=None):
-    from furlong.plans.training import Preparation
+def _regression_frames(spark: SparkSession, root: str):
     data = current(spark, root)
     t = finite(F.col("finish_time"))
     data = data.where(t.isNotNull()).withColumn("label", t)
-    prep = tm_prep or Preparation.fit(data, MODEL_FEATURES, CATEGORICAL)
-    prepared = split_random(prep.transform(data), ["entry_id"], 0.2, 42, "__side").persist()
-    return prep, prepared
+    prep = Preparation.fit(data, MODEL_FEATURES, CATEGORICAL)
+    return prep, split_random(prep.transform(data), ["entry_id"], 0.2, 42, "__side").persist()
 
 
 def early_stopping_curve(spark: SparkSession, root: str, max_rounds: int = 1000,
@@ -137,6 +135,7 @@ def early_stopping_curve(spark: SparkSession, root: str, max_rounds: int = 1000,
         tm = TrainedModel("regression", "finish_time", prep, params, [model],
                           extra={"best_round": best, "last_round": last, "curve": curve})
         tm.save(spark, path)
+        prepared.unpersist()
         man = read_manifest(spark, path)
     curve, best = man["extra"]["curve"], man["extra"]["best_round"]
     rows = [(r + 1, float(tr) ** 0.5, float(va) ** 0.5, r + 1 == best)
@@ -144,44 +143,52 @@ def early_stopping_curve(spark: SparkSession, root: str, max_rounds: int = 1000,
     return spark.createDataFrame(rows, "round int, train_rmse double, valid_rmse double, is_best boolean")
 
 
+# What tuning can score: the task, its target, and whether more is better.
+TUNING_METRICS = {"rmse": ("regression", "finish_time", False), "mae": ("regression", "finish_time", False),
+                  "auc": ("binary", "is_win", True), "accuracy": ("binary", "is_win", True),
+                  "f1": ("binary", "is_win", True)}
+
+
 def tune_hyperparameters(spark: SparkSession, root: str, n_trials: int = 20, timeout: float = 600.0,
-                         metric: str = "rmse", trial_rounds: int = 20, seed: int = 42,
+                         metric: str = "rmse", trial_rounds: int = 20, max_rounds: int = 1000, seed: int = 42,
                          parallelism: int = 8) -> DataFrame:
     """Seeded random search of boosted-tree settings on an inner 80/20 split, best trial retrained.
 
-    Trials run until all are done or the deadline passes.  Errors are minimized;
-    AUC, accuracy and F1 would be maximized.
+    Errors (``rmse``, ``mae``) tune the finish-time model and are minimized; ``auc``,
+    ``accuracy`` and ``f1`` tune the win model and are maximized.  Trials are compared
+    after ``trial_rounds`` rounds and run until all are done or the deadline passes.
+    The best settings are then trained with early stopping within ``max_rounds``.
     """
-    prep, prepared = _regression_frames(spark, root)
-    outer_train = split_random(prepared.where("__side = 'train'"), ["entry_id"], 0.2, seed + 1, "__inner")
-    inner_train = outer_train.where("__inner = 'train'").persist()
-    inner_valid = outer_train.where("__inner = 'valid'").persist()
+    task, target, maximize = TUNING_METRICS[metric]
+    data = with_targets(current(spark, root))
+    data = data.withColumn("label", finite(F.col(target))).where("label IS NOT NULL")
+    prep = Preparation.fit(data, MODEL_FEATURES, CATEGORICAL)
+    prepared = split_random(prep.transform(data), ["entry_id"], 0.2, 42, "__side").where("__side = 'train'")
+    inner = split_random(prepared, ["entry_id"], 0.2, seed + 1, "__inner").persist()
     rng = random.Random(seed)
     draws = [random_params(rng) for _ in range(n_trials)]
     deadline = time.monotonic() + timeout
-    maximize = metric in ("auc", "accuracy", "f1")
+    estimator, measure = (_gbt_regressor, metrics.regression_metrics) if task == "regression" \
+        else (_gbt_classifier, metrics.binary_metrics)
 
     def run(trial: int):
         if time.monotonic() > deadline:
             return None
-        p = draws[trial - 1]
-        rounds = min(1000, trial_rounds)
-        model = _gbt_regressor({**DEFAULTS, **p}, prep, rounds).fit(inner_train)
-        scored = model.transform(inner_valid)
-        m = metrics.regression_metrics(scored.withColumn("actual", F.col("label")), []).first()
-        score = float(m[metric if metric in ("rmse", "mae") else "rmse"])
-        return trial, json.dumps({**p, "n_estimators": rounds}, sort_keys=True), score
+        p = {**DEFAULTS, **draws[trial - 1]}
+        model = estimator(p, prep, trial_rounds).fit(inner.where("__inner = 'train'"))
+        scored = TrainedModel(task, target, prep, p, [model]).predict(inner.where("__inner = 'valid'").drop("features"))
+        score = measure(scored.withColumn("actual", F.col("label")), []).first()[metric]
+        return trial, json.dumps(draws[trial - 1], sort_keys=True), float(score)
 
     # trials are independent fits; a few run concurrently as separate Spark jobs
     with ThreadPoolExecutor(max_workers=parallelism) as pool:
         rows = [r for r in pool.map(run, range(1, n_trials + 1)) if r is not None]
-    best_score = (max if maximize else min)(r[2] for r in rows)
-    best_trial = min(r[0] for r in rows if r[2] == best_score)
-    best = next(r for r in rows if r[0] == best_trial)
-    best_params = {**DEFAULTS, **json.loads(best[1])}
-    registered_model(spark, root, "finish_time_tuned", "regression", "finish_time", best_params)
+    inner.unpersist()
+    best_trial = min(rows, key=lambda r: (-r[2] if maximize else r[2], r[0]))[0]
+    registered_model(spark, root, f"{target}_tuned", task, target,
+                     {**DEFAULTS, **draws[best_trial - 1], "n_estimators": max_rounds})
     out = [(t, ps, s, t == best_trial) for t, ps, s in rows]
-    return spark.createDataFrame(out, "trial int, params string, inner_rmse double, best boolean")
+    return spark.createDataFrame(out, f"trial int, params string, inner_{metric} double, best boolean")
 
 
 def train_kmeans_clusters(spark: SparkSession, root: str, k: int = 4) -> DataFrame:

@@ -52,8 +52,8 @@ DEFAULTS = {"n_estimators": 100, "learning_rate": 0.05, "num_leaves": 31, "max_d
             "bagging_freq": 0, "early_stopping_rounds": 20}
 
 
-# Boosting starts with this many rounds and goes to the full budget only when
-# the stopping rule has not fired, so early-stopped models skip unused rounds.
+# Boosting starts with this many rounds and doubles them until the stopping
+# rule fires or the budget is used, so early-stopped models skip unused rounds.
 START_ROUNDS = 50
 
 
@@ -248,9 +248,9 @@ def fit_boosted(estimator_factory, train: DataFrame, valid: DataFrame, loss: str
                 patience: int, start_rounds: int | None = None):
     """Boost with early stopping; returns (model at best round, curve, best, last).
 
-    A first fit of ``start_rounds`` usually lets the stopping rule fire; if it
-    does not, one fit of ``max_rounds`` follows.  The returned model is
-    refitted to the best round unless that is the fit at hand.
+    A first fit of ``start_rounds`` usually lets the stopping rule fire; while it
+    does not, fits of twice the rounds follow, up to ``max_rounds``.  The returned
+    model is refitted to the best round unless that is the fit at hand.
     """
     rounds = min(max_rounds, start_rounds or max_rounds)
     while True:
@@ -259,7 +259,7 @@ def fit_boosted(estimator_factory, train: DataFrame, valid: DataFrame, loss: str
         best, last = early_stop_round(va, patience)
         if last < len(va) or rounds >= max_rounds:
             break
-        rounds = max_rounds
+        rounds = min(max_rounds, 2 * rounds)
     final = model if best == rounds else estimator_factory(best).fit(train)
     return final, {"train": tr[:last], "valid": va[:last]}, best, last
 
@@ -324,12 +324,10 @@ def train_model(df: DataFrame, task: str, target: str | None, features: list[str
             models = list(pool.map(one_class, classes))
         tm = TrainedModel(task, target, prep, params, models, extra={"classes": classes})
     elif task == "ranking":
-        tm = _train_listwise(train, valid, prep, params, target, group_col or "race_id", key)
+        tm = _train_listwise(prepared, prep, params, target, group_col or "race_id", key)
     else:
         raise ValueError(f"unknown task {task!r}")
-    scored = tm.predict(data.join(prepared.select(key, "__side"), key)) if task != "ranking" \
-        else tm.predict(data.join(prepared.select(key, "__side"), key))
-    return tm, scored
+    return tm, tm.predict(split_random(data, side_key, 0.2, seed, "__side"))
 
 
 def evaluate(tm: TrainedModel, scored: DataFrame, key: str = "entry_id",
@@ -361,42 +359,50 @@ def evaluate(tm: TrainedModel, scored: DataFrame, key: str = "entry_id",
 
 # -- listwise ranking ----------------------------------------------------------
 
-def _train_listwise(train: DataFrame, valid: DataFrame, prep: Preparation, params: dict,
+def _train_listwise(data: DataFrame, prep: Preparation, params: dict,
                     target: str, group_col: str, key: str) -> TrainedModel:
     """Boosted trees on the ListNet top-one loss within each group.
 
     Each round needs per-group sums of exp(score) and of gains (an aggregate
     with partial aggregation, joined back), then one weighted regression tree
-    fitted to the Newton step.  Scores are checkpointed every few rounds to
-    keep the lineage short.
+    fitted to the Newton step of the training groups.  Boosting stops when the
+    loss of the validation groups has not improved for ``early_stopping_rounds``,
+    and the model keeps the trees up to its best round; without validation rows
+    it uses every round.  Scores are checkpointed every few rounds to keep the
+    lineage short.
     """
     rounds = lenient_int(params.get("n_estimators"), 100)
-    rounds = min(rounds, lenient_int(params.get("ranking_rounds"), 30))
-    lr = max(lenient_float(params.get("learning_rate"), 0.05), 0.2)
-    depth = tree_depth(params)
+    patience = lenient_int(params.get("early_stopping_rounds"), 20)
+    lr = lenient_float(params.get("learning_rate"), 0.05)
     gain = F.pow(F.lit(2.0), F.col("label")) - 1
-    state = train.select(key, group_col, "features", gain.alias("__gain")).withColumn("__score", F.lit(0.0))
+    state = data.select(key, group_col, "features", "__side", gain.alias("__gain")).withColumn("__score", F.lit(0.0))
     totals = state.groupBy(group_col).agg(F.sum("__gain").alias("__gsum"), F.count(F.lit(1)).alias("__gn"))
     state = state.join(totals, group_col).withColumn(
         "__t", F.when(F.col("__gsum") > 0, F.col("__gain") / F.col("__gsum")).otherwise(1.0 / F.col("__gn"))) \
-        .select(key, group_col, "features", "__t", "__score")
-    ensure_checkpoint_dir(train.sparkSession)
+        .select(key, group_col, "features", "__side", "__t", "__score")
+    ensure_checkpoint_dir(data.sparkSession)
     state = state.checkpoint()
-    models, weights, held = [], [], []
-    for r in range(rounds):
+    models, losses, held = [], [], []
+    while True:
         z = state.withColumn("__e", F.exp(F.col("__score")))
         den = z.groupBy(group_col).agg(F.sum("__e").alias("__den"))
         z = z.join(den, group_col).withColumn("__p", F.col("__e") / F.col("__den"))
+        if models:
+            loss = z.where("__side = 'valid'").agg(F.sum(-F.col("__t") * F.log("__p"))).first()[0]
+            losses.append(-len(models) if loss is None else loss)
+        best, _ = early_stop_round(losses, patience)
+        if len(models) >= rounds or len(losses) - best >= patience:
+            break
         hess = F.greatest(F.col("__p") * (1 - F.col("__p")), F.lit(1e-6))
         z = z.withColumn("__w", hess).withColumn("__step", (F.col("__t") - F.col("__p")) / hess)
         tree = DecisionTreeRegressor(featuresCol="features", labelCol="__step", weightCol="__w",
-                                     maxDepth=depth, minInstancesPerNode=lenient_int(params.get("min_child_samples"), 20),
-                                     maxBins=prep.max_bins(), seed=42).fit(z)
+                                     maxDepth=tree_depth(params),
+                                     minInstancesPerNode=lenient_int(params.get("min_child_samples"), 20),
+                                     maxBins=prep.max_bins(), seed=42).fit(z.where("__side = 'train'"))
         models.append(tree)
-        weights.append(lr)
         upd = tree.setPredictionCol("__delta").transform(state)
         state = upd.withColumn("__score", F.col("__score") + lr * F.col("__delta")).drop("__delta")
-        if (r + 1) % 5 == 0:
+        if len(models) % 5 == 0:
             state = state.checkpoint()
             for old in held:
                 old.unpersist()
@@ -404,8 +410,11 @@ def _train_listwise(train: DataFrame, valid: DataFrame, prep: Preparation, param
         else:
             state = state.persist(StorageLevel.MEMORY_AND_DISK)
             held.append(state)
-    return TrainedModel("ranking", target, prep, params, models, extra={"weights": weights,
-                                                                         "group_col": group_col})
+    for old in held:
+        old.unpersist()
+    return TrainedModel("ranking", target, prep, params, models[:best],
+                        extra={"weights": [lr] * best, "group_col": group_col, "best_round": best,
+                               "last_round": len(models)})
 
 
 # -- clustering ------------------------------------------------------------------

@@ -102,3 +102,26 @@ def test_multiclass_probabilities_sum_to_one(spark, planted):
     tm, scored = train_model(planted, "multiclass", "cls", ["a", "b", "c"], ["c"], params)
     sums = scored.select(F.aggregate("prediction", F.lit(0.0), lambda a, b: a + b).alias("s")).toPandas()["s"]
     assert np.allclose(sums, 1.0, atol=1e-9)
+
+
+def test_ranker_learns_the_order_at_the_callers_rate_and_rounds(spark):
+    rng = np.random.default_rng(3)
+    n = 2000
+    pdf = pd.DataFrame({"entry_id": np.arange(n), "race_id": np.arange(n) // 10, "a": rng.normal(size=n)})
+    pdf["relevance"] = (pdf.groupby("race_id")["a"].rank(ascending=False) <= 3).astype(float)
+    params = {"n_estimators": 35, "learning_rate": 0.1, "num_leaves": 4}
+    tm, scored = train_model(spark.createDataFrame(pdf), "ranking", "relevance", ["a"], [], params,
+                             group_col="race_id")
+    assert set(tm.extra["weights"]) == {0.1} and tm.extra["last_round"] > 20
+    valid = scored.where("__side = 'valid'").toPandas()
+    assert valid[["a", "prediction"]].corr("spearman").iloc[0, 1] > 0.8
+    assert scored.groupBy("race_id").agg(F.count_distinct("__side").alias("n")).where("n > 1").count() == 0
+
+
+@pytest.mark.parametrize("metric,pick", [("auc", max), ("mae", min)])
+def test_tuning_scores_the_requested_metric(spark, sf0001, metric, pick):
+    from furlong.jobs.models import tune_hyperparameters
+    rows = tune_hyperparameters(spark, sf0001, n_trials=3, metric=metric, trial_rounds=3, max_rounds=3).collect()
+    scores = [r[f"inner_{metric}"] for r in rows]
+    assert len(rows) == 3
+    assert [r[f"inner_{metric}"] for r in rows if r["best"]] == [pick(scores)]
