@@ -52,7 +52,7 @@ DEFAULTS = {"n_estimators": 100, "learning_rate": 0.05, "num_leaves": 31, "max_d
             "bagging_freq": 0, "early_stopping_rounds": 20}
 
 
-# Boosting starts with this many rounds and doubles them until the stopping
+# Boosting starts with this many rounds and takes four times as many until the stopping
 # rule fires or the budget is used, so early-stopped models skip unused rounds.
 START_ROUNDS = 50
 
@@ -249,7 +249,7 @@ def fit_boosted(estimator_factory, train: DataFrame, valid: DataFrame, loss: str
     """Boost with early stopping; returns (model at best round, curve, best, last).
 
     A first fit of ``start_rounds`` usually lets the stopping rule fire; while it
-    does not, fits of twice the rounds follow, up to ``max_rounds``.  The returned
+    does not, fits of four times the rounds follow, up to ``max_rounds``.  The returned
     model is refitted to the best round unless that is the fit at hand.
     """
     rounds = min(max_rounds, start_rounds or max_rounds)
@@ -259,7 +259,7 @@ def fit_boosted(estimator_factory, train: DataFrame, valid: DataFrame, loss: str
         best, last = early_stop_round(va, patience)
         if last < len(va) or rounds >= max_rounds:
             break
-        rounds = min(max_rounds, 2 * rounds)
+        rounds = min(max_rounds, 4 * rounds)
     final = model if best == rounds else estimator_factory(best).fit(train)
     return final, {"train": tr[:last], "valid": va[:last]}, best, last
 
@@ -387,18 +387,21 @@ def _train_listwise(data: DataFrame, prep: Preparation, params: dict,
         z = state.withColumn("__e", F.exp(F.col("__score")))
         den = z.groupBy(group_col).agg(F.sum("__e").alias("__den"))
         z = z.join(den, group_col).withColumn("__p", F.col("__e") / F.col("__den"))
+        hess = F.greatest(F.col("__p") * (1 - F.col("__p")), F.lit(1e-6))
+        z = _persist(z.select("features", "__side", "__t", "__p", hess.alias("__w"),
+                              ((F.col("__t") - F.col("__p")) / hess).alias("__step")))
         if models:
             loss = z.where("__side = 'valid'").agg(F.sum(-F.col("__t") * F.log("__p"))).first()[0]
             losses.append(-len(models) if loss is None else loss)
         best, _ = early_stop_round(losses, patience)
         if len(models) >= rounds or len(losses) - best >= patience:
+            z.unpersist()
             break
-        hess = F.greatest(F.col("__p") * (1 - F.col("__p")), F.lit(1e-6))
-        z = z.withColumn("__w", hess).withColumn("__step", (F.col("__t") - F.col("__p")) / hess)
         tree = DecisionTreeRegressor(featuresCol="features", labelCol="__step", weightCol="__w",
                                      maxDepth=tree_depth(params),
                                      minInstancesPerNode=lenient_int(params.get("min_child_samples"), 20),
                                      maxBins=prep.max_bins(), seed=42).fit(z.where("__side = 'train'"))
+        z.unpersist()
         models.append(tree)
         upd = tree.setPredictionCol("__delta").transform(state)
         state = upd.withColumn("__score", F.col("__score") + lr * F.col("__delta")).drop("__delta")

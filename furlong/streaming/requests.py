@@ -1,7 +1,8 @@
 """Scoring requests as a stream: parse, quarantine, score, exactly once.
 
 Every micro-batch drops request ids already answered (retries), parses the
-payloads, writes invalid ones with their reason to a quarantine table, scores
+payloads, writes invalid ones and those that name an unknown model with their
+reason to a quarantine table, scores
 the valid ones with the model each names, and stores its answers as one
 batch version.  Replayed batches find their version complete and are skipped.
 """
@@ -46,7 +47,9 @@ def score_batch(name: str, quarantine: str,
         if done is not None:
             reqs = reqs.join(done.select("request_id"), "request_id", "left_anti")
         parsed = parse_requests(reqs).persist()
-        bad = parsed.where("status = 'invalid'")
+        known = F.coalesce(F.col("model_id").isin(*model_ids), F.lit(False))
+        bad = parsed.withColumn("reason", F.when((F.col("status") == "ok") & ~known, "unknown model")
+                                .otherwise(F.col("reason"))).where("reason IS NOT NULL")
         write_version(bad.select("request_id", "model_id", "received_at", "payload", "reason"),
                       quarantine, tag, kind=KIND, extra={"batch_id": batch_id})
         parts = [bad.select("request_id", "model_id", "received_at", "status",
@@ -55,11 +58,6 @@ def score_batch(name: str, quarantine: str,
         ok = parsed.where("status = 'ok'")
         for mid in model_ids:
             parts.append(scorer(ok.where(F.col("model_id") == mid), mid))
-        unknown = ok.where(~F.col("model_id").isin(*model_ids)).select(
-            "request_id", "model_id", "received_at", F.lit("invalid").alias("status"),
-            F.lit(None).cast("double").alias("prediction"),
-            F.lit(None).cast("array<double>").alias("class_probs"))
-        parts.append(unknown)
         out = parts[0]
         for p in parts[1:]:
             out = out.unionByName(p)

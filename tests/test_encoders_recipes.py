@@ -110,3 +110,16 @@ def test_venue_spelling_groups_match_python(spark, sf001):
     for k, g in want.items():
         assert (got[k]["results_rows"], got[k]["scoring_rows"]) == (g["r"], g["s"])
         assert got[k]["variants"] == sorted(g["v"]) and got[k]["spellings"] == len(g["v"])
+
+
+def test_rows_without_history_get_generated_features_and_zero_counts(spark):
+    from furlong.plans.feature_sets import add_generated, row_local_recipe
+    df = spark.createDataFrame([(1, "a", 2.0, 4.0), (2, "a", 4.0, 8.0), (3, "b", 6.0, 12.0)],
+                               "k int, g string, x double, y double")
+    steps = [{"op": "auto_gen", "method": "arithmetic", "source_columns": ["x", "y"], "correlation_threshold": 0.9},
+             {"op": "groupby_agg", "col": "x", "group_col": "g", "date_col": "k", "func": "count"}]
+    _, fitted = fit_recipe(df, steps, ["k"])
+    local, without_history = row_local_recipe(fitted)
+    assert without_history == {"x_groupby_agg": 0.0}
+    out = add_generated(local.transform(df), local, ["x_div_y"])
+    assert [r["x_div_y"] for r in out.collect()] == [0.5] * 3

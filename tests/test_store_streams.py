@@ -51,7 +51,9 @@ def test_parse_requests_flags_bad_payloads(spark):
 
 def test_request_batches_answer_each_request_once(spark):
     from pyspark.sql import functions as F
+    from furlong.sources.store import list_versions
     from furlong.streaming.requests import all_answers, score_batch
+    from furlong.streaming.upsert import KIND
     name, quarantine = f"answers_test_{os.getpid()}", f"quarantine_test_{os.getpid()}"
 
     def scorer(ok, model_id):
@@ -71,4 +73,6 @@ def test_request_batches_answer_each_request_once(spark):
     run(b1, 1)
     run(b1, 1)
     got = {r["request_id"]: (r["status"], r["prediction"]) for r in all_answers(spark, name).collect()}
-    assert got == {1: ("ok", 1200.0), 2: ("ok", 1400.0), 3: ("invalid", None), 4: ("invalid", None)}
+    assert got == {1: ("ok", 1200.0), 2: ("ok", 1400.0), 3: ("invalid", None), 4: ("ok", None)}
+    held = spark.read.parquet(*[f"{m['path']}/data" for m in list_versions(spark, quarantine, kind=KIND)])
+    assert {r["request_id"]: r["reason"] for r in held.collect()} == {3: "not a JSON object", 4: "unknown model"}
