@@ -34,6 +34,47 @@ def test_results_stream_restart_gives_same_table(spark, sf0001, tmp_path):
     assert [tuple(r) for r in a] == want
 
 
+def _feed(spark, folder):
+    """Made-up deliveries in three files: a repeat, a late run, a correction and a change of runner."""
+    import datetime as dt
+
+    def row(entry, runner, day, time, recorded):
+        return entry, runner, dt.datetime(2024, 1, day), time, dt.datetime(2024, 2, recorded)
+
+    files = [[row(1, "A", 1, 60.0, 1), row(3, "A", 3, 62.0, 1), row(3, "A", 3, 62.0, 1), row(4, "B", 1, 70.0, 1)],
+             [row(2, "A", 2, 61.0, 2), row(1, "A", 1, 59.0, 3), row(3, "A", 3, 10.0, 1)],
+             [row(4, "A", 4, float("nan"), 4), row(5, "A", 5, 64.0, 4)]]
+    schema = "entry_id bigint, runner_id string, race_date timestamp_ntz, finish_time double, recorded_at timestamp_ntz"
+    for i, rows in enumerate(files):
+        spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(folder)
+        yield i
+
+
+def test_form_features_follow_late_rows_corrections_and_moves(spark, tmp_path):
+    from furlong.streaming.results_feed import run_runner_form
+    folder, table = str(tmp_path / "feed"), f"form_test_{os.getpid()}"
+    for _ in _feed(spark, folder):
+        out = run_runner_form(spark, folder, "*.parquet", table, str(tmp_path / "cp"))
+    got = {r[0]: tuple(r)[3:] for r in out.collect()}
+    assert out.count() == 5
+    assert got == {1: (59.0, None, None, None, 0), 2: (61.0, 59.0, None, 59.0, 1),
+                   3: (62.0, 61.0, (59 + 61 + 62) / 3, 60.0, 2), 4: (None, 62.0, None, (59 + 61 + 62) / 3, 3),
+                   5: (64.0, None, None, (59 + 61 + 62) / 3, 3)}
+
+
+def test_lag_report_adds_up_over_batches(spark, tmp_path):
+    from furlong.streaming.results_feed import REPORT_SCHEMA
+    from furlong.streaming.upsert import batch_reports
+    folder, table = str(tmp_path / "feed"), f"lag_test_{os.getpid()}"
+    for _ in _feed(spark, folder):
+        for _restart in range(2):
+            current = run_latest_results(spark, folder, "*.parquet", table, str(tmp_path / "cp"))
+    rows = sorted(batch_reports(spark, table, REPORT_SCHEMA).collect())
+    assert [tuple(r)[:4] for r in rows] == [(0, 4, 3, 1), (1, 3, 2, 2), (2, 2, 2, 1)]
+    assert sum(r["rows_read"] - r["rows_superseded"] for r in rows) == current.count() == 5
+    assert rows[0]["max_delay_days"] == 31.0 and rows[1]["mean_delay_days"] == (31 + 33 + 29) / 3
+
+
 def test_parse_requests_flags_bad_payloads(spark):
     from furlong.plans.scoring import parse_requests
     # made-up scoring requests for the test, including broken and empty payloads
