@@ -20,21 +20,23 @@ from pyspark.sql import functions as F
 from furlong.functions.numeric import finite
 from furlong.jobs.common import MODEL_FEATURES, current
 from furlong.jobs.relevance import finish_band
+from furlong.jobs.uploads import typed_version
 from furlong.operators import metrics
 from furlong.operators.sampling import split_random
 from furlong.plans import explain
 from furlong.plans.training import (DEFAULTS, Preparation, TrainedModel, _gbt_classifier, _gbt_regressor, evaluate,
-                                    fit_boosted, random_params, to_json, train_model)
-from furlong.sources.store import dataset_path, read_manifest, stable_tag
-from furlong.sources.tables import table_state
+                                    fit_boosted, random_params, to_json, train_model, train_on_all)
+from furlong.sources.store import dataset_path, read_manifest, read_version, stable_tag
+from furlong.sources.tables import table_path, table_state
 
 CATEGORICAL = ["surface", "going", "venue"]
 KMEANS_COLUMNS = ["odds", "carried_weight", "distance", "body_weight"]
 
 
-def model_path(spark: SparkSession, root: str, name: str, params: dict) -> str:
-    return dataset_path(spark, name, stable_tag(table_state(spark, root, "race_results"), name, to_json(params)),
-                        kind="models")
+def model_path(spark: SparkSession, root: str, name: str, params: dict, source: str | None = None) -> str:
+    """Where the model of these parameters and this source (default: the results table as it is) is kept."""
+    source = source or table_state(spark, root, "race_results")
+    return dataset_path(spark, name, stable_tag(source, name, to_json(params)), kind="models")
 
 
 def with_targets(df: DataFrame) -> DataFrame:
@@ -49,18 +51,23 @@ def with_targets(df: DataFrame) -> DataFrame:
 def registered_model(spark: SparkSession, root: str, name: str, task: str, target: str | None,
                      params: dict, features: list[str] | None = None,
                      categorical: list[str] | None = None, group_col: str | None = None,
-                     frame: DataFrame | None = None) -> TrainedModel:
-    """Load the registered model for these inputs, or train, evaluate and register it."""
+                     frame: DataFrame | None = None, key: str = "entry_id",
+                     source: str | None = None) -> TrainedModel:
+    """Load the registered model for these inputs, or train, evaluate and register it.
+
+    ``source`` names the stored version that ``frame`` was read from.
+    """
     path = model_path(spark, root, name, {**params, "task": task, "target": target,
-                                          "features": features or MODEL_FEATURES})
+                                          "features": features or MODEL_FEATURES}, source)
     if read_manifest(spark, path) is not None:
         return TrainedModel.load(spark, path)
     data = frame if frame is not None else with_targets(current(spark, root))
     tm, scored = train_model(data, task, target, features or MODEL_FEATURES,
                              CATEGORICAL if categorical is None else categorical, params,
-                             group_col=group_col)
-    tm.metrics = evaluate(tm, scored, group_col=group_col)
+                             key=key, group_col=group_col)
+    tm.metrics = evaluate(tm, scored, key=key, group_col=group_col)
     tm.extra["registered_as"] = name
+    tm.extra["source"] = source or table_path(root, "race_results")
     tm.save(spark, path)
     return tm
 
@@ -109,6 +116,53 @@ def train_random_forest_model(spark: SparkSession, root: str) -> DataFrame:
     return _metrics_row(spark, tm, ["val_rmse", "val_mae", "val_r2", "train_rmse"])
 
 
+# Model features that uploaded files carry.
+UPLOAD_FEATURES = ["distance", "surface", "going", "venue", "odds", "body_weight"]
+
+
+def train_from_uploads(spark: SparkSession, root: str) -> DataFrame:
+    """A finish-time model trained on all uploaded records, from raw files to a registered model.
+
+    The typed records are stored as a version, which the model's manifest names.
+    """
+    version = typed_version(spark, root)
+    typed = read_version(spark, "uploads", version["tag"]).where(finite(F.col("finish_time")).isNotNull()) \
+        .withColumn("record", F.concat_ws(":", "file_name", "line_no"))
+    tm = registered_model(spark, root, "uploaded_finish_time", "regression", "finish_time", dict(DEFAULTS),
+                          UPLOAD_FEATURES, CATEGORICAL, frame=typed, key="record", source=version["path"])
+    return typed.agg(F.countDistinct("file_name").alias("files"), F.count(F.lit(1)).alias("records"),
+                     *[F.lit(tm.metrics[m]).cast("double").alias(m)
+                       for m in ("val_rmse", "val_mae", "val_r2", "train_rmse")])
+
+
+def yearly_backtest(spark: SparkSession, root: str, params: dict | None = None, parallelism: int = 8) -> DataFrame:
+    """Each year's finishing times predicted by a model that knows only the years before.
+
+    Categories, missing-value codes and the number of rounds come from the earlier years
+    too.  The baseline predicts their mean.
+    """
+    time_of = finite(F.col("finish_time"))
+    data = current(spark, root).where(time_of.isNotNull()).select(
+        "entry_id", *MODEL_FEATURES, time_of.alias("finish_time"), F.year("race_date").alias("year")).persist()
+    years = sorted(r["year"] for r in data.select("year").distinct().collect())
+
+    def judge(year: int) -> tuple:
+        earlier, held = data.where(F.col("year") < year), data.where(F.col("year") == year)
+        known = earlier.agg(F.count(F.lit(1)).alias("rows"), F.avg("finish_time").alias("mean")).first()
+        tm = train_on_all(earlier, "finish_time", MODEL_FEATURES, CATEGORICAL, {**DEFAULTS, **(params or {})})
+        scored = tm.predict(held).withColumn("actual", F.col("finish_time"))
+        error = metrics.regression_metrics(scored, []).first()
+        baseline = held.agg(F.sqrt(F.avg(F.pow(F.col("finish_time") - F.lit(known["mean"]), 2)))).first()[0]
+        return year, known["rows"], error["rows"], error["rmse"], error["mae"], baseline
+
+    # the years' models are independent; a few train concurrently as separate Spark jobs
+    with ThreadPoolExecutor(max_workers=parallelism) as pool:
+        rows = list(pool.map(judge, years[1:]))
+    data.unpersist()
+    return spark.createDataFrame(rows, "year int, train_rows bigint, valid_rows bigint, val_rmse double, "
+                                       "val_mae double, baseline_rmse double")
+
+
 def _regression_frames(spark: SparkSession, root: str):
     data = current(spark, root)
     t = finite(F.col("finish_time"))
@@ -191,6 +245,11 @@ def tune_hyperparameters(spark: SparkSession, root: str, n_trials: int = 20, tim
     return spark.createDataFrame(out, f"trial int, params string, inner_{metric} double, best boolean")
 
 
+def tune_win_model(spark: SparkSession, root: str) -> DataFrame:
+    """Search boosted-tree settings for the win-probability model by AUC and register the best."""
+    return tune_hyperparameters(spark, root, metric="auc")
+
+
 def train_kmeans_clusters(spark: SparkSession, root: str, k: int = 4) -> DataFrame:
     """k-means (k-means|| start, seed 42) on four standardized columns; one cluster per entry."""
     cur = current(spark, root)

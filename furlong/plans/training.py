@@ -249,10 +249,11 @@ def fit_boosted(estimator_factory, train: DataFrame, valid: DataFrame, loss: str
     """Boost with early stopping; returns (model at best round, curve, best, last).
 
     A first fit of ``start_rounds`` usually lets the stopping rule fire; while it
-    does not, fits of four times the rounds follow, up to ``max_rounds``.  The returned
-    model is refitted to the best round unless that is the fit at hand.
+    does not, fits of four times the rounds follow, up to ``max_rounds``.  A budget of
+    up to twice ``start_rounds`` is fitted at once.  The returned model is refitted to
+    the best round unless that is the fit at hand.
     """
-    rounds = min(max_rounds, start_rounds or max_rounds)
+    rounds = start_rounds if start_rounds and max_rounds > 2 * start_rounds else max_rounds
     while True:
         model = estimator_factory(rounds).fit(train)
         tr, va = boosting_curve(model, train, valid, loss)
@@ -327,9 +328,20 @@ def train_model(df: DataFrame, task: str, target: str | None, features: list[str
         tm = _train_listwise(prepared, prep, params, target, group_col or "race_id", key)
     else:
         raise ValueError(f"unknown task {task!r}")
+    prepared.unpersist()
     return tm, tm.predict(split_random(data, side_key, 0.2, seed, "__side"))
 
 
+def train_on_all(df: DataFrame, target: str, features: list[str], categorical: list[str],
+                 params: dict | None = None, key: str = "entry_id") -> TrainedModel:
+    """A regressor fitted to every row, with as many rounds as an inner validation split finds best."""
+    inner, _ = train_model(df, "regression", target, features, categorical, params, key)
+    labelled = df.withColumn("label", finite(F.col(f"`{target}`"))).where("label IS NOT NULL")
+    model = _gbt_regressor(inner.params, inner.prep, inner.extra["best_round"]).fit(inner.prep.transform(labelled))
+    return TrainedModel("regression", target, inner.prep, inner.params, [model],
+                        extra={"best_round": inner.extra["best_round"]})
+
+
 def evaluate(tm: TrainedModel, scored: DataFrame, key: str = "entry_id",
              group_col: str | None = None) -> dict:
     """Validation metrics (and training RMSE for regressors) of a scored table."""
