@@ -24,7 +24,7 @@ from furlong.jobs.uploads import typed_version
 from furlong.operators import metrics
 from furlong.operators.sampling import split_random
 from furlong.plans import explain
-from furlong.plans.training import (DEFAULTS, Preparation, TrainedModel, _gbt_classifier, _gbt_regressor, evaluate,
+from furlong.plans.training import (DEFAULTS, START_ROUNDS, Preparation, TrainedModel, _gbt_classifier, _gbt_regressor, evaluate,
                                     fit_boosted, random_params, to_json, train_model, train_on_all)
 from furlong.sources.store import dataset_path, read_manifest, read_version, stable_tag
 from furlong.sources.tables import table_path, table_state
@@ -204,14 +204,15 @@ TUNING_METRICS = {"rmse": ("regression", "finish_time", False), "mae": ("regress
 
 
 def tune_hyperparameters(spark: SparkSession, root: str, n_trials: int = 20, timeout: float = 600.0,
-                         metric: str = "rmse", trial_rounds: int = 20, max_rounds: int = 1000, seed: int = 42,
+                         metric: str = "rmse", max_rounds: int = 1000, patience: int = 20, seed: int = 42,
                          parallelism: int = 8) -> DataFrame:
     """Seeded random search of boosted-tree settings on an inner 80/20 split, best trial retrained.
 
     Errors (``rmse``, ``mae``) tune the finish-time model and are minimized; ``auc``,
-    ``accuracy`` and ``f1`` tune the win model and are maximized.  Trials are compared
-    after ``trial_rounds`` rounds and run until all are done or the deadline passes.
-    The best settings are then trained with early stopping within ``max_rounds``.
+    ``accuracy`` and ``f1`` tune the win model and are maximized.  Each trial boosts for up
+    to ``max_rounds`` rounds, stops after ``patience`` without gain and is scored at its
+    best round, so low learning rates get the rounds they need.  No trial begins after
+    the deadline.  The best settings are then trained in the same way.
     """
     task, target, maximize = TUNING_METRICS[metric]
     data = with_targets(current(spark, root))
@@ -222,15 +223,17 @@ def tune_hyperparameters(spark: SparkSession, root: str, n_trials: int = 20, tim
     rng = random.Random(seed)
     draws = [random_params(rng) for _ in range(n_trials)]
     deadline = time.monotonic() + timeout
-    estimator, measure = (_gbt_regressor, metrics.regression_metrics) if task == "regression" \
-        else (_gbt_classifier, metrics.binary_metrics)
+    train, valid = inner.where("__inner = 'train'"), inner.where("__inner = 'valid'")
+    estimator, loss, measure = (_gbt_regressor, "squared", metrics.regression_metrics) if task == "regression" \
+        else (_gbt_classifier, "logistic", metrics.binary_metrics)
 
     def run(trial: int):
         if time.monotonic() > deadline:
             return None
         p = {**DEFAULTS, **draws[trial - 1]}
-        model = estimator(p, prep, trial_rounds).fit(inner.where("__inner = 'train'"))
-        scored = TrainedModel(task, target, prep, p, [model]).predict(inner.where("__inner = 'valid'").drop("features"))
+        model, _, _, _ = fit_boosted(lambda r: estimator(p, prep, r), train, valid, loss, max_rounds, patience,
+                                     start_rounds=START_ROUNDS)
+        scored = TrainedModel(task, target, prep, p, [model]).predict(valid.drop("features"))
         score = measure(scored.withColumn("actual", F.col("label")), []).first()[metric]
         return trial, json.dumps(draws[trial - 1], sort_keys=True), float(score)
 
@@ -240,7 +243,8 @@ def tune_hyperparameters(spark: SparkSession, root: str, n_trials: int = 20, tim
     inner.unpersist()
     best_trial = min(rows, key=lambda r: (-r[2] if maximize else r[2], r[0]))[0]
     registered_model(spark, root, f"{target}_tuned", task, target,
-                     {**DEFAULTS, **draws[best_trial - 1], "n_estimators": max_rounds})
+                     {**DEFAULTS, **draws[best_trial - 1], "n_estimators": max_rounds,
+                      "early_stopping_rounds": patience})
     out = [(t, ps, s, t == best_trial) for t, ps, s in rows]
     return spark.createDataFrame(out, f"trial int, params string, inner_{metric} double, best boolean")
 

@@ -121,7 +121,13 @@ def test_ranker_learns_the_order_at_the_callers_rate_and_rounds(spark):
 @pytest.mark.parametrize("metric,pick", [("auc", max), ("mae", min)])
 def test_tuning_scores_the_requested_metric(spark, sf0001, metric, pick):
     from furlong.jobs.models import tune_hyperparameters
-    rows = tune_hyperparameters(spark, sf0001, n_trials=3, metric=metric, trial_rounds=3, max_rounds=3).collect()
+    rows = tune_hyperparameters(spark, sf0001, n_trials=3, metric=metric, max_rounds=3).collect()
     scores = [r[f"inner_{metric}"] for r in rows]
     assert len(rows) == 3
     assert [r[f"inner_{metric}"] for r in rows if r["best"]] == [pick(scores)]
+
+
+def test_tuning_trials_boost_as_long_as_they_gain(spark, sf0001):
+    from furlong.jobs.models import tune_hyperparameters
+    few, more = (tune_hyperparameters(spark, sf0001, n_trials=1, max_rounds=r).first()["inner_rmse"] for r in (2, 8))
+    assert more < few
