@@ -77,6 +77,19 @@ def test_knn_mutual_information_of_gaussians(spark):
     assert got == pytest.approx(-0.5 * np.log(1 - r * r), abs=0.06)
 
 
+@pytest.mark.parametrize("discrete", [False, True])
+def test_knn_mutual_information_of_unrelated_columns_vanishes(spark, discrete):
+    rng = np.random.default_rng(3)
+    n = 40_000
+    y = rng.integers(0, 3, n).astype(float) if discrete else rng.normal(size=n)
+    df = spark.createDataFrame(pd.DataFrame({"x": rng.normal(size=n), "y": y, "key": np.arange(n)}))
+    x, _ = relevance.prepare(df, "y", ["x", "key"])
+    from pyspark.sql import functions as F
+    got = relevance.knn_mutual_info(x, ["x"], F.col("key"), discrete=discrete, block_rows=500).first()["mutual_info"]
+    assert 0 <= got < 0.006
+    assert relevance.rows_per_block(10**9, 2000) > 10 * relevance.rows_per_block(10**4, 2000)
+
+
 def test_binned_mutual_info_independent_is_small(spark):
     rng = np.random.default_rng(9)
     df = spark.createDataFrame(pd.DataFrame({"x": rng.normal(size=5000), "y": rng.normal(size=5000)}))
