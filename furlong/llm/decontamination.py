@@ -7,6 +7,9 @@ bits, so every window within RADIUS bits of an item of its length is found.  A
 window found this way counts when its weighted five-word shingles are similar
 enough to the item's.  Windows without a single shingle of any item have
 similarity zero and are passed over before they are hashed.
+
+In scripts written without spaces every character counts as a word.  Items that
+are shorter than a shingle are found where a text has exactly their words.
 """
 
 from __future__ import annotations
@@ -20,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from furlong.llm.texts import mix, text_column, windows, word_hashes
+from furlong.llm.texts import mix, text_column, unspaced, windows, word_hashes
 from furlong.session import ship_package
 
 SHINGLE = 5
@@ -74,7 +77,7 @@ class ItemIndex:
     """Benchmark items by length and by fingerprint blocks."""
 
     def __init__(self, ids: list[int], texts: list[str]):
-        words, row = word_hashes(texts)
+        words, row = word_hashes(texts, unspaced())
         length = np.bincount(row, minlength=len(texts))
         shingles, owner, _ = windows(words, row, len(texts), SHINGLE)
         usable = length >= SHINGLE
@@ -86,6 +89,12 @@ class ItemIndex:
         self.maybe[shingles >> np.uint64(64 - TABLE_BITS)] = True
         end = np.cumsum(length)
         self.prints = fingerprints(signs(words, self.words(words)), end - length, end) if len(words) else np.zeros(0, np.uint64)
+        self.brief = {}
+        for n in np.unique(length[(length > 0) & ~usable]).tolist():
+            item = np.flatnonzero(length == n)
+            whole = np.concatenate([windows(words[end[i] - n:end[i]], np.zeros(n, np.int64), 1, n)[0] for i in item])
+            order = np.argsort(whole, kind="stable")
+            self.brief[n] = whole[order], item[order]
         self.by_length = {}
         for n in np.unique(length[usable]).tolist():
             item = np.flatnonzero(length == n)
@@ -121,15 +130,37 @@ class ItemIndex:
     def matches(self, texts: list[str], least: float) -> list[list[dict]]:
         """For each text the items it holds, each with its most similar window."""
         out = [[] for _ in texts]
-        words, row = word_hashes(texts)
-        shingles, at_row, at = windows(words, row, len(texts), SHINGLE)
+        words, row = word_hashes(texts, unspaced())
+        best = self.exact(words, row, len(texts)) | self.similar(words, row, len(texts), least)
+        for (r, i), (like, first, n) in sorted(best.items()):
+            out[r].append({"item_id": self.ids[i], "similarity": like, "first_word": first, "n_words": n})
+        return out
+
+    def exact(self, words: np.ndarray, row: np.ndarray, rows: int) -> dict[tuple[int, int], tuple[float, int, int]]:
+        """Similarity, first word and length of the first copy of each short item, by row and item."""
+        found = {}
+        begin = np.searchsorted(row, np.arange(rows))
+        for n, (whole, item) in self.brief.items():
+            hashes, at_row, at = windows(words, row, rows, n)
+            hit = np.flatnonzero(np.isin(hashes, whole))
+            _, first = np.unique(np.stack([at_row[hit].astype(np.uint64), hashes[hit]]), axis=1, return_index=True)
+            for h in hit[first].tolist():
+                r = int(at_row[h])
+                for i in item[slice(*(np.searchsorted(whole, hashes[h], side) for side in ("left", "right")))].tolist():
+                    found[r, i] = (1.0, int(at[h] - begin[r]), n)
+        return found
+
+    def similar(self, words: np.ndarray, row: np.ndarray, rows: int,
+                least: float) -> dict[tuple[int, int], tuple[float, int, int]]:
+        """Similarity, first word and length of the most similar window of each longer item, by row and item."""
+        shingles, at_row, at = windows(words, row, rows, SHINGLE)
         hit = np.flatnonzero(self.maybe[shingles >> np.uint64(64 - TABLE_BITS)])
         hit = hit[np.isin(shingles[hit], self.shingles.known)]
         if not len(hit):
-            return out
-        touched = np.zeros(len(texts), bool)
+            return {}
+        touched = np.zeros(rows, bool)
         touched[at_row[hit]] = True
-        count = np.bincount(row, minlength=len(texts))
+        count = np.bincount(row, minlength=rows)
         marks = np.zeros(len(words) + 1, np.int64)
         marks[at[hit] + 1] = 1
         marks = np.cumsum(marks)[touched_words := np.append(touched[row], True)]
@@ -154,18 +185,16 @@ class ItemIndex:
                 like = self.similarity(shingle_of[s, e], i)
                 if like >= least and like > best.get((r, i), (0,))[0]:
                     best[r, i] = (like, s - int(begin[r]), e - s)
-        for (r, i), (like, first, n) in sorted(best.items()):
-            out[r].append({"item_id": self.ids[i], "similarity": like, "first_word": first, "n_words": n})
-        return out
+        return best
 
 
 def with_leaks(docs: DataFrame, items: DataFrame, least: float = SIMILARITY) -> DataFrame:
     """``docs`` with a column ``leaks``: the benchmark items found in each text.
 
     ``items`` has item_id and text.  They are handled ITEMS_PER_PASS at a time,
-    so what a task holds stays bounded.  Items of fewer than five words are not
-    searched; missing and empty texts hold no item; a text shorter than an item
-    is compared with it as a whole.
+    so what a task holds stays bounded.  Items of fewer than five words must be
+    there word for word; missing and empty texts hold no item; a text shorter than a
+    longer item is compared with it as a whole.
     """
     spark = docs.sparkSession
     ship_package(spark)

@@ -99,6 +99,22 @@ def letters() -> np.ndarray:
     return np.fromiter((unicodedata.category(chr(c))[0] in "LMN" for c in range(0x110000)), bool, 0x110000)
 
 
+#: Scripts written without spaces between words: Thai, Lao, Myanmar, Khmer, Tai, Balinese, Javanese, kana and Han.
+UNSPACED = [(0x0E00, 0x0EFF), (0x1000, 0x109F), (0x1780, 0x17FF), (0x1950, 0x19DF), (0x1A20, 0x1AAF), (0x1B00, 0x1B7F),
+            (0x2E80, 0x2FDF), (0x3005, 0x3007), (0x3021, 0x312F), (0x31A0, 0x31BF), (0x31F0, 0x31FF), (0x3400, 0x4DBF),
+            (0x4E00, 0x9FFF), (0xA980, 0xA9FF), (0xAA60, 0xAA7F), (0xF900, 0xFAFF), (0xFF66, 0xFF9F), (0x1AFF0, 0x1B16F),
+            (0x20000, 0x3FFFF)]
+
+
+@functools.cache
+def unspaced() -> np.ndarray:
+    """For each code point, whether its script is written without spaces between words."""
+    table = np.zeros(0x110000, bool)
+    for first, last in UNSPACED:
+        table[first:last + 1] = True
+    return table
+
+
 @functools.cache
 def not_blank() -> np.ndarray:
     """For each code point, whether it is other than ASCII white space."""
@@ -123,19 +139,22 @@ class Texts:
         values ^= values >> np.uint64(32)
         return Spans(values)
 
-    def words(self, table: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Start, end and row of each word."""
+    def words(self, table: np.ndarray, alone: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Start, end and row of each word; characters in the table ``alone`` are words of their own."""
         inside = np.zeros(len(self.codes) + 1, bool)
         np.take(table, self.codes, out=inside[1:])
         edges = np.flatnonzero(inside[1:] != inside[:-1])
         start, end = edges[::2], edges[1::2]
+        if alone is not None and (single := alone[self.codes]).any():
+            cut = np.flatnonzero(inside[1:-1] & inside[2:] & (single[:-1] | single[1:])) + 1
+            start, end = np.sort(np.concatenate([start, cut])), np.sort(np.concatenate([end, cut]))
         return start, end, np.repeat(np.arange(self.rows), np.diff(np.searchsorted(start, self.start)))
 
 
-def word_hashes(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """Hash and row of each word, lower-cased, punctuation ignored."""
+def word_hashes(texts: list[str], alone: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """Hash and row of each word, lower-cased, punctuation ignored; see :meth:`Texts.words` for ``alone``."""
     flat = Texts([t.lower() for t in texts])
-    start, end, row = flat.words(letters())
+    start, end, row = flat.words(letters(), alone)
     return flat.spans.hash(start, end), row
 
 

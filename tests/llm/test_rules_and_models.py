@@ -92,11 +92,21 @@ def test_benchmark_items_are_found_exact_and_edited(documents, spark, rng):
              3: " ".join(items[3][:-2]), 4: " ".join(words(300) + items[1][:15]), 5: None, 6: "", 7: " ".join(items[4])}
     table = spark.createDataFrame([(i, " ".join(w)) for i, w in items.items()] + [(9, None)], "item_id long, text string")
     found = {(r.doc_id, r.item_id): r for r in benchmark_leaks(documents(texts, leaks={}), table).collect()}
-    assert set(found) == {(1, 0), (2, 2), (3, 3)}
+    assert set(found) == {(1, 0), (2, 2), (3, 3), (7, 4)}
     assert (found[1, 0].first_word, found[1, 0].n_words, found[1, 0].similarity) == (200, 12, pytest.approx(1))
     assert benchmark_leaks(documents(texts), table.limit(0)).count() == 0
 
 
+def test_short_items_and_scripts_without_spaces_are_searched(documents, spark):
+    # made-up questions
+    items = {1: "世界上最高的山是哪一座？", 2: "Who wrote Hamlet?", 3: "ประเทศไทยมีกี่จังหวัด", 4: "who wrote hamlet", 5: "...", 6: "山"}
+    texts = {1: "前言。世界上最高的山是哪一座？答案在后面。", 2: "He asked: who wrote 'Hamlet'? Who wrote Hamlet?", 3: "Who wrote it? Hamlet.",
+             4: "ถาม ประเทศไทยมีกี่จังหวัด ตอบ", 5: "世界上最大的海在哪里", 6: None}
+    table = spark.createDataFrame(list(items.items()), "item_id long, text string")
+    found = {(r.doc_id, r.item_id): (r.first_word, r.n_words) for r in benchmark_leaks(documents(texts), table).collect()}
+    assert found == {(1, 1): (2, 11), (1, 6): (8, 1), (2, 2): (2, 3), (2, 4): (2, 3), (4, 3): (3, 21)}
+
+
 def test_shards_are_even_and_slots_gapless(documents, rng):
     texts = {i: "same text" if i % 3 == 0 else "é" * rng.randint(0, 300) for i in range(6000)} | {9000: None}
     rows = shard_documents(documents(texts, source={i: f"s{i % 2}" for i in texts}, lang={}), 7).collect()
