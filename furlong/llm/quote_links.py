@@ -1,7 +1,8 @@
 """Link quoted passages to the messages they come from.
 
 Mail and forum replies repeat what they answer behind ``>`` marks, one per level.
-Every line and every whole level of a message is normalised and hashed; quoted
+Every line, every paragraph and every whole level of a message is normalised and
+hashed, so a quote may be wrapped at another width and interrupted by answers; quoted
 hashes are joined to the first message of the conversation that wrote them as
 its own text.  The links give each message the one it replies to, and so threads
 in reply order, with the quotes taken out.  Everything is a DataFrame expression.
@@ -32,13 +33,24 @@ def normalized(text: Column) -> Column:
     return F.trim(F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}]+", " "))
 
 
+def paragraphs(lines: Column) -> Column:
+    """(level, line) of each unbroken run of several lines of one level, joined; blank lines end a run."""
+    blank = lambda i: ~F.get(lines, i)["line"].rlike(r"\S")
+    bounds = F.filter(F.sequence(F.lit(0), F.size(lines)), lambda i: (i == 0) | (i == F.size(lines)) | blank(i) | blank(i - 1)
+                      | (F.get(lines, i)["level"] != F.get(lines, i - 1)["level"]))
+    runs = F.zip_with(bounds, F.slice(bounds, 2, F.size(lines) + 1), lambda a, b: F.struct(a.alias("at"), (b - a).alias("n")))
+    return F.transform(F.filter(runs, lambda r: r["n"] > 1), lambda r: F.struct(
+        F.get(lines, r["at"])["level"].alias("level"),
+        F.array_join(F.transform(F.slice(lines, r["at"] + 1, r["n"]), lambda x: x["line"]), " ").alias("line")))
+
+
 def passages(lines: Column) -> Column:
-    """(level, letters, hash) of each line and of each level as a whole."""
+    """(level, letters, hash) of each line, of each paragraph and of each level as a whole."""
     levels = F.array_distinct(F.transform(lines, lambda x: x["level"]))
     whole = F.transform(levels, lambda level: F.struct(
         level.alias("level"), F.array_join(F.transform(F.filter(lines, lambda x: x["level"] == level),
                                                        lambda x: x["line"]), " ").alias("line")))
-    return F.filter(F.transform(F.concat(lines, whole), lambda x: F.struct(
+    return F.filter(F.transform(F.array_distinct(F.concat(lines, paragraphs(lines), whole)), lambda x: F.struct(
         x["level"].alias("level"), F.length(normalized(x["line"])).alias("letters"),
         F.xxhash64(normalized(x["line"])).alias("hash"))), lambda x: x["letters"] > 0)
 

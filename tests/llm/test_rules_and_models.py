@@ -132,3 +132,12 @@ def test_quotes_give_reply_order(spark):
                      (1, 0, 2, 3, 2, "ann", "Good."), (1, 1, 0, 1, None, "bob", "Another matter."),
                      (1, 4, 0, 4, None, "cat", "Hm")]
     assert got.where("conv_id > 1").count() == 3
+
+
+def test_quoted_paragraphs_may_be_wrapped_anew(spark):
+    # made-up messages
+    first = "Hello all,\n\nthe pump in the cellar\nhas failed again.\n\nWho can look\nat it this week?\n\nThanks"
+    reply = "> the pump in\n> the cellar has\n> failed again.\nSince when?\n> Who can look at it\n> this week?\nI can."
+    rows = [(1, 0, "ann", first), (1, 1, "bob", "Lunch?"), (1, 2, "cat", reply)]
+    got = link_quotes(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string"))
+    assert {r.turn: (r.reply_to, r.text) for r in got.collect()}[2] == (0, "Since when?\nI can.")
