@@ -1,4 +1,4 @@
-"""Remove lines that repeat an earlier line, exactly or up to one edited word.
+"""Remove lines that repeat an earlier line, exactly or up to a small edit.
 
 Lines are compared as sequences of lower-cased words.  Two lines lie within the
 edit bound when one word is changed, added or missing.  Such lines agree once the
@@ -7,7 +7,13 @@ word, and equal hashes meet in a join.
 
 Only lines that can have a partner emit their deletions.  One edit leaves either
 the first or the second half of a line as it was; a first join on hashed halves
-tells which lines share one.  Everything is a DataFrame expression.
+tells which lines share one.
+
+A whole word is too much of a short line.  Short lines are compared without
+punctuation, except in numbers, and up to one letter, by the same kind of join:
+they emit hashes of themselves without each letter.  Letters of numerals and of
+words under four letters must agree, so 'Part I' and 'Part II' stay apart.
+Everything is a DataFrame expression.
 """
 
 from __future__ import annotations
@@ -19,8 +25,19 @@ from pyspark.sql.window import Window
 from furlong.llm.sizes import small_side
 from furlong.session import ensure_checkpoint_dir
 
-#: Shorter lines are only compared for equality: one word is too much of them.
+#: Shorter lines may differ in punctuation and one letter instead of one word.
 MIN_WORDS = 8
+#: So many characters a short line needs to differ in one letter.
+MIN_LETTERS = 8
+#: Punctuation and symbols outside numbers, and sentence marks after them.
+MARKS = r"(?<!\p{N})[\p{P}\p{So}|&&[^#]](?!\p{N})|[.,;:!?](?!\S)"
+_LETTER = r"[\p{L}&&[^一二三四五六七八九十百千]]"
+#: Letters of Roman numerals.
+NUMERALS = r"(?<=(?<!\p{L})[ivxlcdm]{0,12})[ivxlcdm](?=[ivxlcdm]*(?!\p{L}))"
+#: What may differ: letters of words with at least four and no digit, and a blank between two words.
+EDITABLE = (f"(?<!\\p{{N}}{_LETTER}{{0,12}})(?:{_LETTER}(?={_LETTER}{{3}})|(?<={_LETTER}){_LETTER}(?={_LETTER}{{2}})|"
+            f"(?<={_LETTER}{{2}}){_LETTER}(?={_LETTER})|(?<={_LETTER}{{3}}){_LETTER})(?!{_LETTER}*\\p{{N}})|"
+            f"(?<={_LETTER}) (?={_LETTER})")
 #: Halves have a multiple of this many words.
 STEP = 2
 
@@ -56,13 +73,19 @@ def within_one_edit(a: Column, b: Column) -> Column:
     return F.when(at == 0, True).otherwise(same(1, 1) | same(1, 0) | same(0, 1))
 
 
+def _plain(words: Column) -> Column:
+    """The words of a short line without punctuation; nothing for others."""
+    text = F.regexp_replace(F.array_join(words, " "), MARKS, " ")
+    return F.when(F.size(words) < MIN_WORDS, F.trim(F.regexp_replace(text, " +", " ")))
+
+
 def hashed_lines(docs: DataFrame) -> DataFrame:
-    """One row per text with the hash, number of words and hashed halves of every line."""
+    """One row per text with the hash, number of words, hashed halves and, if short, the plain words of every line."""
     words = F.transform(F.split("text", "\n"), line_words)
     return docs.select("doc_id", words.alias("words")).select(
         "doc_id", F.transform("words", lambda w: F.xxhash64(w)).alias("keys"),
         F.transform("words", lambda w: F.size(w)).alias("sizes"),
-        F.transform("words", _halves).alias("halves"))
+        F.transform("words", _halves).alias("halves"), F.transform("words", _plain).alias("plain"))
 
 
 def _line(*values: str) -> Column:
@@ -93,46 +116,75 @@ def _likely(hashed: DataFrame) -> DataFrame:
             .where("changes or shorter or whole"))
 
 
-def near_repeats(docs: DataFrame, hashed: DataFrame) -> DataFrame:
-    """Keys of lines that have an earlier line within one edit."""
-    emits = _likely(hashed).checkpoint()
-    likely = (hashed.select("doc_id", _line("keys", "sizes")).withColumnRenamed("keys", "key")
-              .join(small_side(emits), "key")
-              .groupBy("key", "changes", "shorter", "whole").agg(F.min(F.struct("doc_id", "pos")).alias("place"))
-              .select("key", "changes", "shorter", "whole", "place.doc_id", "place.pos").checkpoint())
-    texts = (docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("pos", "line"))
-             .join(small_side(likely), ["doc_id", "pos"])
-             .select(F.col("key").alias("line"), F.struct("doc_id", "pos").alias("place"), "changes", "shorter", "whole",
-                     line_words(F.col("line")).alias("words")).checkpoint())
+def _partners(variants: DataFrame) -> DataFrame:
+    """line and ``partner``, the earliest place before the line's own whose variants meet one of the line's."""
+    earliest = (variants.groupBy("key").agg(
+        F.min(F.when(F.coalesce("is_whole", F.lit(True)), F.col("place"))).alias("whole"),
+        F.min(F.when(~F.coalesce("is_whole", F.lit(False)), F.col("place"))).alias("cut"), F.count("*").alias("c"))
+        .where("c > 1").drop("c"))
+    # a changed part meets any deletion at its place, a whole line meets deletions and a deletion a whole line
+    partner = F.when(F.col("is_whole"), F.col("cut")).otherwise(F.col("whole"))
+    return (variants.join(earliest, "key").withColumn("partner", partner).where("partner < place")
+            .groupBy("line").agg(F.min("partner").alias("partner")))
+
+
+def _variants(parts: DataFrame) -> DataFrame:
+    """Hashes that lines within one edit have in common: line, place, key and is_whole.
 
-    # a deletion's hash combines the hashed (position, word) pairs that remain, later words one position lower
+    ``parts`` has a row for each word or letter of a line, with its position ``at``, the
+    line's number ``n`` of them and what to emit, as in :func:`_likely`.
+    """
+    # a deletion's hash combines the hashed (position, part) pairs that remain, later parts one position lower
     line = Window.partitionBy("line")
     upto = line.orderBy("at").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     here, moved = F.xxhash64("at", "word"), F.xxhash64(F.col("at") - 1, "word")
     xor = lambda a, b: a.bitwiseXOR(b)
-    words = texts.select("line", "place", F.size("words").alias("n"), "changes", "shorter", "whole",
-                         F.posexplode("words").alias("at", "word"))
-    deleted = (words.withColumn("here", here).withColumn("moved", moved)
+    deleted = (parts.withColumn("here", here).withColumn("moved", moved)
                .withColumn("all", F.bit_xor("here").over(line))
                .withColumn("before", xor(F.bit_xor("here").over(upto), F.col("here")))
                .withColumn("after", xor(F.bit_xor("moved").over(line), F.bit_xor("moved").over(upto)))
                .withColumn("left", xor(F.col("before"), F.col("after"))))
     variant = lambda when, whole, *parts: F.when(when, F.struct(F.xxhash64(*parts).alias("key"), F.lit(whole).alias("is_whole")))
-    variants = (deleted.select("line", "place", F.explode(F.array_compact(F.array(
+    return (deleted.select("line", "place", F.explode(F.array_compact(F.array(
         variant(F.col("changes"), None, F.lit("changed"), "n", "at", "left"),
         variant(F.col("shorter"), False, F.lit("length"), F.col("n") - 1, "left"),
         variant(F.col("whole") & (F.col("at") == 0), True, F.lit("length"), "n", "all")))).alias("v"))
-        .select("line", "place", "v.key", "v.is_whole").checkpoint())
-    earliest = (variants.groupBy("key").agg(
-        F.min(F.when(F.coalesce("is_whole", F.lit(True)), F.col("place"))).alias("whole"),
-        F.min(F.when(~F.coalesce("is_whole", F.lit(False)), F.col("place"))).alias("cut"), F.count("*").alias("c"))
-        .where("c > 1").drop("c"))
-    # a changed word meets any deletion at its place, a whole line meets deletions and a deletion a whole line
-    partner = F.when(F.col("is_whole"), F.col("cut")).otherwise(F.col("whole"))
-    pairs = (variants.join(earliest, "key").withColumn("partner", partner).where("partner < place")
-             .groupBy("line").agg(F.min("partner").alias("partner")))
+            .select("line", "place", "v.key", "v.is_whole").checkpoint())
+
+
+def near_short_repeats(hashed: DataFrame) -> DataFrame:
+    """Keys of short lines that equal an earlier one but for punctuation and at most one letter."""
+    lines = (hashed.select("doc_id", _line("keys", "sizes", "plain")).where("plain <> ''")
+             .groupBy(F.col("keys").alias("key"), "plain").agg(F.min(F.struct("doc_id", "pos")).alias("place")).checkpoint())
+    alike = lines.groupBy("plain").agg(F.min("place").alias("place"))
+    # the same text with a plus for each letter that may differ
+    mask = F.regexp_replace(F.regexp_replace("plain", NUMERALS, "0"), EDITABLE, "+")
+    letters = (alike.select(F.col("place").alias("line"), "place", F.char_length("plain").alias("n"), F.posexplode(
+        F.arrays_zip(F.split("plain", "").alias("word"), F.split(mask, "").alias("mask"))).alias("at", "letter"))
+        .withColumn("edit", (F.col("letter.mask") == "+") & (F.col("n") >= MIN_LETTERS))
+        .select("line", "place", "n", F.col("edit").alias("changes"), F.col("edit").alias("shorter"),
+                F.lit(True).alias("whole"), "at", "letter.word"))
+    edited = _partners(_variants(letters)).select(F.col("line").alias("place"))
+    return (lines.join(alike.withColumnRenamed("place", "first"), "plain").where("first < place").select("key")
+            .unionByName(lines.join(edited, "place", "left_semi").select("key")))
+
+
+def near_repeats(docs: DataFrame, hashed: DataFrame) -> DataFrame:
+    """Keys of lines that have an earlier line within one edited word."""
+    emits = _likely(hashed).checkpoint()
+    likely = (hashed.select("doc_id", _line("keys", "sizes")).withColumnRenamed("keys", "key")
+              .join(small_side(emits), "key")
+              .groupBy("key", "changes", "shorter", "whole").agg(F.min(F.struct("doc_id", "pos")).alias("place"))
+              .select("key", "changes", "shorter", "whole", "place.doc_id", "place.pos").checkpoint())
+    texts = (docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("pos", "line"))
+             .join(small_side(likely), ["doc_id", "pos"])
+             .select(F.col("key").alias("line"), F.struct("doc_id", "pos").alias("place"), "changes", "shorter", "whole",
+                     line_words(F.col("line")).alias("words")).checkpoint())
+
+    words = texts.select("line", "place", F.size("words").alias("n"), "changes", "shorter", "whole",
+                         F.posexplode("words").alias("at", "word"))
     other = texts.select(F.col("place").alias("partner"), F.col("words").alias("theirs"))
-    return (pairs.join(texts.select("line", "words"), "line").join(other, "partner")
+    return (_partners(_variants(words)).join(texts.select("line", "words"), "line").join(other, "partner")
             .where(within_one_edit(F.col("words"), F.col("theirs"))).select(F.col("line").alias("key")))
 
 
@@ -144,7 +196,7 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     """
     ensure_checkpoint_dir(docs.sparkSession)
     hashed = hashed_lines(docs).checkpoint()
-    near = near_repeats(docs, hashed).withColumn("near", F.lit(True))
+    near = near_repeats(docs, hashed).unionByName(near_short_repeats(hashed)).withColumn("near", F.lit(True))
     lines = hashed.select("doc_id", _line("keys", "sizes")).select("doc_id", "pos", F.col("keys").alias("key"))
     repeats = (lines.groupBy("key").agg(F.min(F.struct("doc_id", "pos")).alias("first"), F.count("*").alias("copies"))
                .join(near, "key", "left").where("near or copies > 1"))
