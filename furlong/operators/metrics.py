@@ -73,9 +73,13 @@ def roc_points(df: DataFrame, keys: list[str], actual: str = "actual",
                prediction: str = "prediction") -> DataFrame:
     """fpr and tpr at every distinct score t (share with score >= t); keys lacking a class omitted."""
     y, p = F.col(actual), F.col(prediction)
-    ranked = _score_counts(df.where(y.isNotNull() & p.isNotNull()), keys, actual, prediction)
-    tot = Window.partitionBy(*keys)
-    r = ranked.withColumn("__P", F.sum("__pos").over(tot)).withColumn("__N", F.sum("__neg").over(tot))
+    kept = df.where(y.isNotNull() & p.isNotNull())
+    totals = kept.groupBy(*[F.col(k).alias(f"__of_{k}") for k in keys]).agg(
+        F.count_if(y == 1).cast("double").alias("__P"), F.count_if(y == 0).cast("double").alias("__N"))
+    same = F.lit(True)
+    for k in keys:
+        same = same & F.col(k).eqNullSafe(F.col(f"__of_{k}"))
+    r = _score_counts(kept, keys, actual, prediction).join(F.broadcast(totals), same)
     fpr = (F.col("__N") - F.coalesce(F.col("__neg_below"), F.lit(0.0))) / F.col("__N")
     tpr = (F.col("__P") - F.coalesce(F.col("__pos_below"), F.lit(0.0))) / F.col("__P")
     return r.where((F.col("__P") > 0) & (F.col("__N") > 0)).select(

@@ -33,6 +33,15 @@ def test_roc_points_keep_ties(spark):
     assert pts == [(0.5, 1.0, 1.0), (0.9, 0.0, 0.5)]
 
 
+def test_roc_totals_need_no_window_over_a_whole_model(spark):
+    df = spark.createDataFrame([("a", 0.0, 0.5), ("a", 1.0, 0.9), ("m", 1.0, 0.9)], "k string, actual double, prediction double")
+    points = metrics.roc_points(df, ["k"])
+    plan = points._jdf.queryExecution().optimizedPlan().toString()
+    assert not [line for line in plan.splitlines() if "Window [" in line and "AS __P" in line]
+    assert sorted((r["k"], r["threshold"], r["fpr"], r["tpr"]) for r in points.collect()) == [
+        ("a", 0.5, 1.0, 1.0), ("a", 0.9, 0.0, 1.0)]
+
+
 def test_ranking_metrics(spark):
     df = spark.createDataFrame([(0, 1, 1.0, 0.9), (0, 2, 0.0, 0.5), (0, 3, 2.0, 0.1)],
                                "g int, entry_id int, actual double, prediction double")
