@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from furlong.llm import byte_pairs
 from furlong.llm.decontamination import benchmark_leaks
 from furlong.llm.line_dedup import drop_repeated_lines
 from furlong.llm.ngram_join import near_duplicates
@@ -63,6 +64,13 @@ def sentencepiece_round_trip(spark: SparkSession, root: str) -> DataFrame:
         F.sha2(F.col("text").cast("binary"), 256).alias("decoded_sha256"))
 
 
+def byte_pair_round_trip(spark: SparkSession, root: str) -> DataFrame:
+    """Number and digest of every document's byte-level BPE ids, and digest of the bytes they stand for."""
+    coded = byte_pairs.encode_documents(read_table(spark, root, "documents"), decode=True)
+    return coded.select("doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"),
+                        F.sha2("bytes", 256).alias("decoded_sha256"))
+
+
 def document_shards(spark: SparkSession, root: str) -> DataFrame:
     """All documents in 40 shards of nearly equal bytes."""
     shards = shard_documents(read_table(spark, root, "documents"), 40)
