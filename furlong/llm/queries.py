@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from furlong.llm import byte_pairs
 from furlong.llm.decontamination import benchmark_leaks
+from furlong.llm.lexical_search import search_documents
 from furlong.llm.line_dedup import drop_repeated_lines
 from furlong.llm.ngram_join import near_duplicates
 from furlong.llm.quality_rules import COUNTS, judge_quality
@@ -78,6 +79,11 @@ def document_shards(spark: SparkSession, root: str) -> DataFrame:
                          F.lit(None).cast("int").alias("grown_shard"))
 
 
+def documents_for_benchmark_items(spark: SparkSession, root: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return search_documents(read_table(spark, root, "documents"), read_table(spark, root, "benchmark"))
+
+
 def documents_without_repeated_lines(spark: SparkSession, root: str) -> DataFrame:
     """Every document without the lines that repeat earlier ones."""
     return drop_repeated_lines(read_table(spark, root, "documents").select("doc_id", "text"))
