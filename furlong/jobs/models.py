@@ -24,7 +24,7 @@ from furlong.jobs.uploads import typed_version
 from furlong.operators import metrics
 from furlong.operators.sampling import split_random
 from furlong.plans import explain
-from furlong.plans.training import (DEFAULTS, START_ROUNDS, Preparation, TrainedModel, _gbt_classifier, _gbt_regressor, evaluate,
+from furlong.plans.training import (DEFAULTS, Preparation, TrainedModel, _gbt_classifier, _gbt_regressor, evaluate,
                                     fit_boosted, random_params, to_json, train_model, train_on_all)
 from furlong.sources.store import dataset_path, read_manifest, read_version, stable_tag
 from furlong.sources.tables import table_path, table_state
@@ -185,7 +185,7 @@ def early_stopping_curve(spark: SparkSession, root: str, max_rounds: int = 1000,
         train = prepared.where("__side = 'train'")
         valid = prepared.where("__side = 'valid'")
         model, curve, best, last = fit_boosted(lambda r: _gbt_regressor(params, prep, r), train, valid,
-                                               "squared", max_rounds, patience, start_rounds=50)
+                                               "squared", max_rounds, patience)
         tm = TrainedModel("regression", "finish_time", prep, params, [model],
                           extra={"best_round": best, "last_round": last, "curve": curve})
         tm.save(spark, path)
@@ -231,8 +231,7 @@ def tune_hyperparameters(spark: SparkSession, root: str, n_trials: int = 20, tim
         if time.monotonic() > deadline:
             return None
         p = {**DEFAULTS, **draws[trial - 1]}
-        model, _, _, _ = fit_boosted(lambda r: estimator(p, prep, r), train, valid, loss, max_rounds, patience,
-                                     start_rounds=START_ROUNDS)
+        model, _, _, _ = fit_boosted(lambda r: estimator(p, prep, r), train, valid, loss, max_rounds, patience)
         scored = TrainedModel(task, target, prep, p, [model]).predict(valid.drop("features"))
         score = measure(scored.withColumn("actual", F.col("label")), []).first()[metric]
         return trial, json.dumps(draws[trial - 1], sort_keys=True), float(score)

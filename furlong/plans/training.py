@@ -16,9 +16,8 @@ gradients need only per-group sums, so no pairs of rows are formed.
 
 Early stopping keeps boosting while the validation error improved within the
 last ``patience`` rounds; the per-round errors come from
-``evaluateEachIteration`` and the kept model is refitted to the best round
-(boosting is deterministic, so its trees equal the first rounds of the longer
-fit).
+``evaluateEachIteration`` and the kept model is the fitted one without the
+trees after its best round.
 """
 
 from __future__ import annotations
@@ -30,7 +29,7 @@ import time
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
-from pyspark import StorageLevel
+from pyspark import SparkContext, StorageLevel
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.feature import VectorAssembler
@@ -52,9 +51,11 @@ DEFAULTS = {"n_estimators": 100, "learning_rate": 0.05, "num_leaves": 31, "max_d
             "bagging_freq": 0, "early_stopping_rounds": 20}
 
 
-# Boosting starts with this many rounds and takes four times as many until the stopping
-# rule fires or the budget is used, so early-stopped models skip unused rounds.
-START_ROUNDS = 50
+# How far boosting goes before the stopping rule is first looked at: the learning rate times
+# the rounds beyond the patience.  If it has not fired by then, twice as many rounds follow.
+START_REACH = 4.0
+# Rows worth a task of their own while trees grow; fewer tasks start faster.
+TASK_ROWS = 20_000
 
 
 def tree_depth(params: dict) -> int:
@@ -244,25 +245,37 @@ def boosting_curve(model, train: DataFrame, valid: DataFrame, loss: str) -> tupl
     return (list(model.evaluateEachIteration(train, loss)), list(model.evaluateEachIteration(valid, loss)))
 
 
-def fit_boosted(estimator_factory, train: DataFrame, valid: DataFrame, loss: str, max_rounds: int,
-                patience: int, start_rounds: int | None = None):
-    """Boost with early stopping; returns (model at best round, curve, best, last).
+def first_trees(model, rounds: int):
+    """A boosted model as it was after ``rounds`` rounds."""
+    java, gateway = model._java_obj, SparkContext._active_spark_context._gateway
+    kind = "classification" if isinstance(model, GBTClassificationModel) else "regression"
+    ml = gateway.jvm.org.apache.spark.ml
+    trees = gateway.new_array(ml.regression.DecisionTreeRegressionModel, rounds)
+    weights = gateway.new_array(gateway.jvm.double, rounds)
+    for i, (tree, weight) in enumerate(zip(list(java.trees())[:rounds], java.treeWeights())):
+        trees[i], weights[i] = tree, weight
+    name = type(model).__name__
+    return type(model)(getattr(getattr(ml, kind), name)(java.uid(), trees, weights))
 
-    A first fit of ``start_rounds`` usually lets the stopping rule fire; while it
-    does not, fits of four times the rounds follow, up to ``max_rounds``.  A budget of
-    up to twice ``start_rounds`` is fitted at once.  The returned model is refitted to
-    the best round unless that is the fit at hand.
+
+def fit_boosted(estimator_factory, train: DataFrame, valid: DataFrame, loss: str, max_rounds: int, patience: int):
+    """Boost with early stopping; returns (model at its best round, curve, best, last).
+
+    The first fit goes as far as models of its learning rate usually need for the rule to
+    fire; while it does not, fits of twice the rounds follow, up to ``max_rounds``.  The
+    trees after the best round are taken off again.
     """
-    rounds = start_rounds if start_rounds and max_rounds > 2 * start_rounds else max_rounds
+    rate = estimator_factory(1).getStepSize()
+    rounds = min(max_rounds, patience + math.ceil(START_REACH / rate))
+    train = train.coalesce(max(1, train.count() // TASK_ROWS))
     while True:
         model = estimator_factory(rounds).fit(train)
         tr, va = boosting_curve(model, train, valid, loss)
         best, last = early_stop_round(va, patience)
         if last < len(va) or rounds >= max_rounds:
             break
-        rounds = min(max_rounds, 4 * rounds)
-    final = model if best == rounds else estimator_factory(best).fit(train)
-    return final, {"train": tr[:last], "valid": va[:last]}, best, last
+        rounds = min(max_rounds, 2 * rounds)
+    return first_trees(model, best), {"train": tr[:last], "valid": va[:last]}, best, last
 
 
 def split_sides(df: DataFrame, key: str, seed: int = 42, test_size: float = 0.2) -> DataFrame:
@@ -294,7 +307,7 @@ def train_model(df: DataFrame, task: str, target: str | None, features: list[str
     rounds = lenient_int(params.get("n_estimators"), 100)
     if task == "regression":
         model, curve, best, last = fit_boosted(lambda r: _gbt_regressor(params, prep, r), train, valid,
-                                               "squared", rounds, patience, start_rounds=START_ROUNDS)
+                                               "squared", rounds, patience)
         tm = TrainedModel(task, target, prep, params, [model],
                           extra={"best_round": best, "last_round": last, "curve": curve})
     elif task == "random_forest":
@@ -307,7 +320,7 @@ def train_model(df: DataFrame, task: str, target: str | None, features: list[str
         tm = TrainedModel(task, target, prep, params, [rf.fit(train)])
     elif task == "binary":
         model, curve, best, last = fit_boosted(lambda r: _gbt_classifier(params, prep, r), train, valid,
-                                               "logistic", rounds, patience, start_rounds=START_ROUNDS)
+                                               "logistic", rounds, patience)
         tm = TrainedModel(task, target, prep, params, [model],
                           extra={"best_round": best, "last_round": last})
     elif task == "multiclass":
@@ -317,7 +330,7 @@ def train_model(df: DataFrame, task: str, target: str | None, features: list[str
             one = prepared.withColumn("label", (F.col("label").cast("int") == c).cast("double"))
             m, _, _, _ = fit_boosted(lambda r: _gbt_classifier(params, prep, r),
                                      one.where(F.col("__side") == "train"), one.where(F.col("__side") == "valid"),
-                                     "logistic", rounds, patience, start_rounds=START_ROUNDS)
+                                     "logistic", rounds, patience)
             return m
 
         # one-vs-rest fits are independent Spark jobs; run them concurrently

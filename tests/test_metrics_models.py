@@ -140,3 +140,25 @@ def test_tuning_trials_boost_as_long_as_they_gain(spark, sf0001):
     from furlong.jobs.models import tune_hyperparameters
     few, more = (tune_hyperparameters(spark, sf0001, n_trials=1, max_rounds=r).first()["inner_rmse"] for r in (2, 8))
     assert more < few
+
+
+def test_a_cut_booster_equals_one_fitted_to_the_best_round(spark, tmp_path):
+    from pyspark.ml.feature import VectorAssembler
+
+    from furlong.plans.training import DEFAULTS, Preparation, _gbt_classifier, _gbt_regressor, fit_boosted
+
+    rows = [(i, float(i % 17), float(i * 7 % 23), float((i % 17) * 2 + (i * 13 % 11))) for i in range(600)]
+    data = VectorAssembler(inputCols=["x", "y"], outputCol="features").transform(
+        spark.createDataFrame(rows, "id long, x double, y double, label double"))
+    win = data.withColumn("label", (F.col("label") > 20).cast("double"))
+    prep = Preparation(["x", "y"], [])
+    for estimator, table, loss in ((_gbt_regressor, data, "squared"), (_gbt_classifier, win, "logistic")):
+        params = {**DEFAULTS, "learning_rate": 0.5, "num_leaves": 4}
+        train, valid = table.where("id % 5 > 0").persist(), table.where("id % 5 = 0")
+        model, curve, best, last = fit_boosted(lambda r: estimator(params, prep, r), train, valid, loss, 20, 3)
+        assert model.getNumTrees == best < last == len(curve["valid"])
+        model.write().overwrite().save(str(tmp_path / loss))
+        kept = type(model).load(str(tmp_path / loss)).setFeaturesCol("features").transform(valid)
+        again = estimator(params, prep, best).fit(train.coalesce(1)).transform(valid)
+        assert [r.prediction for r in kept.orderBy("id").collect()] == [r.prediction for r in again.orderBy("id").collect()]
+        train.unpersist()
