@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
+import pytest
+
 from furlong.jobs.common import RESULT_COLUMNS
 from furlong.jobs.datasets import CURRENT_SQL
 from furlong.sources.store import list_versions, read_version, write_version
@@ -36,8 +39,6 @@ def test_results_stream_restart_gives_same_table(spark, sf0001, tmp_path):
 
 def _feed(spark, folder):
     """Made-up deliveries in three files: a repeat, a late run, a correction and a change of runner."""
-    import datetime as dt
-
     def row(entry, runner, day, time, recorded):
         return entry, runner, dt.datetime(2024, 1, day), time, dt.datetime(2024, 2, recorded)
 
@@ -105,7 +106,6 @@ def test_request_batches_answer_each_request_once(spark):
     run = score_batch(name, quarantine, scorer, [1])
     # made-up requests for the test; request 2 is retried in the second batch
     schema = "request_id bigint, received_at timestamp_ntz, model_id bigint, payload string"
-    import datetime as dt
     t = dt.datetime(2026, 1, 1)
     b0 = spark.createDataFrame([(1, t, 1, '{"distance": 1200}'), (2, t, 1, '{"distance": 1400}'),
                                 (3, t, 1, "{bad")], schema)
@@ -117,3 +117,29 @@ def test_request_batches_answer_each_request_once(spark):
     assert got == {1: ("ok", 1200.0), 2: ("ok", 1400.0), 3: ("invalid", None), 4: ("ok", None)}
     held = spark.read.parquet(*[f"{m['path']}/data" for m in list_versions(spark, quarantine, kind=KIND)])
     assert {r["request_id"]: r["reason"] for r in held.collect()} == {3: "not a JSON object", 4: "unknown model"}
+
+
+@pytest.mark.parametrize("stored", ["file", "folder"])
+def test_streams_read_tables_of_one_or_several_files(spark, tmp_path, stored):
+    from furlong.session import workspace
+
+    rows = [(i % 40, f"R{i % 7}", dt.datetime(2024, 1, 1 + i % 28), float(60 + i % 9), dt.datetime(2024, 2, 1 + i // 10))
+            for i in range(100)]
+    feed = spark.createDataFrame(rows, "entry_id long, runner_id string, race_date timestamp_ntz, finish_time double, "
+                                       "recorded_at timestamp_ntz")
+    table = tmp_path / "race_results.parquet"
+    if stored == "file":
+        feed.toPandas().to_parquet(table, coerce_timestamps="us", index=False)
+    else:
+        feed.repartition(3).write.parquet(str(table))
+    name = f"several_files_{stored}_{tmp_path.name}"
+
+    def latest():
+        out = run_latest_results(spark, str(tmp_path), "race_results.parquet", name, f"{workspace(spark)}/checkpoints/{name}")
+        return {r.entry_id: r.recorded_at for r in out.collect()}
+
+    assert latest() == {i: max(r[4] for r in rows if r[0] == i) for i in range(40)}
+    if stored == "folder":
+        later = dt.datetime(2024, 3, 1)
+        spark.createDataFrame([(5, "R5", later, 61.0, later)], feed.schema).write.mode("append").parquet(str(table))
+        assert latest()[5] == later
