@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from furlong.functions.numeric import finite
 from furlong.functions.text import nfkc_trim
 from furlong.jobs.common import current, results
-from furlong.operators.encoders import apply_vocabulary, fit_vocabulary
+from furlong.operators.encoders import apply_vocabulary, fit_dictionary
 from furlong.plans.steps import fit_recipe
 from furlong.session import ship_package
 from furlong.sources.store import dataset_path, stable_tag
@@ -102,18 +102,12 @@ def target_encode_jockey(spark: SparkSession, root: str) -> DataFrame:
     return out.select("entry_id", "jockey_id", "jockey_id_target_encode")
 
 
-def _save_vocabulary(spark: SparkSession, root: str, name: str, vocab: list[str]) -> None:
-    path = _state_path(spark, root, name)
-    spark.createDataFrame([(i, v) for i, v in enumerate(vocab)], "code int, term string") \
-        .coalesce(1).write.mode("overwrite").parquet(path)
-
-
 def venue_category_codes(spark: SparkSession, root: str) -> DataFrame:
     """Venue codes from the normalized training vocabulary; unseen or null is -1."""
-    vocab = fit_vocabulary(current(spark, root), "venue")
-    _save_vocabulary(spark, root, "venue_vocabulary", vocab)
+    path = _state_path(spark, root, "venue_dictionary")
+    fit_dictionary(current(spark, root), "venue").write.mode("overwrite").parquet(path)
     scoring = read_table(spark, root, "scoring_entries").select("entry_id", "venue")
-    return apply_vocabulary(scoring, "venue", vocab, out="venue_code") \
+    return apply_vocabulary(scoring, "venue", spark.read.parquet(path), out="venue_code") \
         .select("entry_id", "venue", F.col("venue_code").cast("int"))
 
 
@@ -134,7 +128,7 @@ def align_features(train: DataFrame, scoring: DataFrame, features: list[str],
         raise ValueError(f"model features absent from the input: {absent}")
     out = scoring.select(key, *features)
     for c in categorical:
-        out = apply_vocabulary(out, c, fit_vocabulary(train, c))
+        out = apply_vocabulary(out, c, fit_dictionary(train, c))
     return out.select(key, *[F.col(c).cast("int") if c in categorical else finite(F.col(c)).alias(c)
                              for c in features])
 

@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 
 from furlong.functions.numeric import finite
 from furlong.functions.text import normalized_values
+from furlong.operators.ordering import global_positions
 
 # Largest category list that one-hot encoding or category codes will hold;
 # the list is collected to the driver and becomes columns or a broadcast table.
@@ -132,21 +133,33 @@ def fit_vocabulary(df: DataFrame, col: str, normalize: bool = True) -> list[str]
     return [r["v"] for r in rows]
 
 
+def fit_dictionary(df: DataFrame, col: str, normalize: bool = True) -> DataFrame:
+    """``__term`` and its 0-based ``__code`` in code-point order for the distinct (normalized) non-null values.
+
+    Nothing is collected, so any number of values gets codes.
+    """
+    values = normalized_values(df, col, "__term") if normalize else df.select(_q(col).alias("__term"))
+    terms = values.select("__term").where("__term IS NOT NULL").distinct()
+    return global_positions(terms, [F.col("__term").asc()]).select(
+        "__term", (F.col("position") - 1).cast("int").alias("__code"))
+
+
 def vocabulary_table(spark: SparkSession, vocabulary: list[str]) -> DataFrame:
     schema = T.StructType([T.StructField("__term", T.StringType()),
                            T.StructField("__code", T.IntegerType())])
     return spark.createDataFrame([(v, i) for i, v in enumerate(vocabulary)], schema)
 
 
-def apply_vocabulary(df: DataFrame, col: str, vocabulary: list[str], out: str | None = None,
+def apply_vocabulary(df: DataFrame, col: str, vocabulary: list[str] | DataFrame, out: str | None = None,
                      normalize: bool = True) -> DataFrame:
     """Replace (or add as ``out``) the code of each value; unseen or null gives -1.
 
-    The vocabulary is bounded by :data:`MAX_CATEGORIES`, so it is broadcast.
+    A list is bounded by :data:`MAX_CATEGORIES`, so it is broadcast; a table of
+    :func:`fit_dictionary` is joined as its size asks for.
     """
     out = out or col
     spark = df.sparkSession
-    vocab = F.broadcast(vocabulary_table(spark, vocabulary))
+    vocab = vocabulary if isinstance(vocabulary, DataFrame) else F.broadcast(vocabulary_table(spark, vocabulary))
     if normalize:
         mapping = normalized_values(df, col, "__norm")
         coded = mapping.join(vocab, F.col("__norm") == F.col("__term"), "left") \

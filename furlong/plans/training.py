@@ -379,7 +379,7 @@ def evaluate(tm: TrainedModel, scored: DataFrame, key: str = "entry_id",
                                        .withColumn("actual", F.col(tm.target).cast("double")), [],
                                        probs="prediction").first()
         return {"val_accuracy": m["accuracy"], "val_multi_logloss": m["multi_logloss"]}
-    return {}
+    return cluster_spread(tm, scored)
 
 
 # -- listwise ranking ----------------------------------------------------------
@@ -455,6 +455,19 @@ def _standardize(df: DataFrame, vec: str, mean: list, std: list, out: str) -> Da
         .drop(*[f"__s{i}" for i in range(len(mean))])
 
 
+def cluster_spread(tm: TrainedModel, df: DataFrame) -> dict:
+    """Sum of squared distances of all rows to their cluster's center, and to a single common one."""
+    x = _standardize(tm.prep.transform(df, "__vector"), "__vector", tm.extra["mean"], tm.extra["std"], "__scaled")
+    values = vector_to_array("__scaled")
+
+    def distance(center) -> Column:
+        return sum(((values[i] - F.lit(float(c))) ** 2 for i, c in enumerate(center)), F.lit(0.0))
+
+    nearest = F.array_min(F.array(*[distance(c) for c in tm.models[0].clusterCenters()]))
+    row = x.agg(F.sum(nearest).alias("inertia"), F.sum(distance([0.0] * len(tm.prep.features))).alias("whole")).first()
+    return {"inertia": row["inertia"], "inertia_one_cluster": row["whole"]}
+
+
 def _train_kmeans(prepared: DataFrame, prep: Preparation, params: dict, key: str, seed: int):
     arr = vector_to_array(F.col("features"))
     d = len(prep.features)

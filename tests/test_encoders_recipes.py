@@ -48,6 +48,16 @@ def test_category_codes_normalize_both_sides(spark):
                                   "row_id bigint, venue string")
     got = by_id(encoders.apply_vocabulary(score, "venue", vocab, out="code"), "code")
     assert got == {1: 0, 2: 1, 3: 2, 4: -1, 5: -1}
+    assert by_id(encoders.apply_vocabulary(score, "venue", encoders.fit_dictionary(train, "venue"), out="code"), "code") == got
+
+
+def test_any_number_of_categories_gets_codes(spark):
+    runners = spark.range(200_000).selectExpr("id", "concat('R', id) AS runner")
+    coded = encoders.apply_vocabulary(runners.union(spark.createDataFrame([(-1, "new"), (-2, None)], "id long, runner string")),
+                                      "runner", encoders.fit_dictionary(runners, "runner"), out="code")
+    got = {r.id: r.code for r in coded.collect()}
+    names = sorted(range(200_000), key=lambda i: f"R{i}")
+    assert got == {i: code for code, i in enumerate(names)} | {-1: -1, -2: -1}
 
 
 STEPS = [

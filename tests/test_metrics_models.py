@@ -147,18 +147,35 @@ def test_a_cut_booster_equals_one_fitted_to_the_best_round(spark, tmp_path):
 
     from furlong.plans.training import DEFAULTS, Preparation, _gbt_classifier, _gbt_regressor, fit_boosted
 
-    rows = [(i, float(i % 17), float(i * 7 % 23), float((i % 17) * 2 + (i * 13 % 11))) for i in range(600)]
+    rows = [(i, float(i % 17), float(i * 7 % 23), float((i % 17) * 2 + i * i * 7919 % 101)) for i in range(600)]
     data = VectorAssembler(inputCols=["x", "y"], outputCol="features").transform(
         spark.createDataFrame(rows, "id long, x double, y double, label double"))
-    win = data.withColumn("label", (F.col("label") > 20).cast("double"))
+    win = data.withColumn("label", (F.col("label") > 60).cast("double"))
     prep = Preparation(["x", "y"], [])
     for estimator, table, loss in ((_gbt_regressor, data, "squared"), (_gbt_classifier, win, "logistic")):
         params = {**DEFAULTS, "learning_rate": 0.5, "num_leaves": 4}
         train, valid = table.where("id % 5 > 0").persist(), table.where("id % 5 = 0")
-        model, curve, best, last = fit_boosted(lambda r: estimator(params, prep, r), train, valid, loss, 20, 3)
+        model, curve, best, last = fit_boosted(lambda r: estimator(params, prep, r), train, valid, loss, 40, 3)
         assert model.getNumTrees == best < last == len(curve["valid"])
         model.write().overwrite().save(str(tmp_path / loss))
         kept = type(model).load(str(tmp_path / loss)).setFeaturesCol("features").transform(valid)
         again = estimator(params, prep, best).fit(train.coalesce(1)).transform(valid)
         assert [r.prediction for r in kept.orderBy("id").collect()] == [r.prediction for r in again.orderBy("id").collect()]
         train.unpersist()
+
+
+def test_gains_of_all_trees_are_squared_error_removed_from_the_residuals(spark, tmp_path):
+    from pyspark.ml.feature import VectorAssembler
+    from pyspark.ml.regression import GBTRegressor
+
+    rows = [(float(i % 13), float(i % 7), float(3 * (i % 13) + (i % 7) ** 2)) for i in range(400)]
+    data = VectorAssembler(inputCols=["x", "y"], outputCol="features").transform(
+        spark.createDataFrame(rows, "x double, y double, label double"))
+    model = GBTRegressor(maxIter=2, maxDepth=2, seed=1).fit(data)
+    model.save(str(tmp_path / "m"))
+    first, second = model.trees
+    out = second.setPredictionCol("q").transform(first.setPredictionCol("p").transform(data)).toPandas()
+    residual = out["label"] - out["p"]
+    removed = ((out["label"] - out["label"].mean()) ** 2 - (residual - out["q"] / 2) ** 2).sum()
+    gain = explain.gain_importance(spark, str(tmp_path / "m"), ["x", "y"]).toPandas()["gain"].sum()
+    assert gain == pytest.approx(removed, rel=1e-6)
