@@ -24,8 +24,11 @@ def quoted_lines(text: Column) -> Column:
     lines = F.transform(F.split(text, "\n"), lambda line: F.struct(
         F.length(F.regexp_replace(F.regexp_extract(line, MARKS, 1), r"[^>]", "")).alias("level"),
         F.regexp_replace(line, MARKS + " ?", "").alias("line")))
-    return F.filter(lines, lambda x, i: ~(
-        x["line"].rlike(ATTRIBUTION) & (F.coalesce(F.get(lines, i + 1)["level"], F.lit(0)) > x["level"])))
+    following = F.zip_with(lines, F.slice(F.split(text, "\n"), 2, 1 << 30), lambda x, after: F.struct(
+        x["level"].alias("level"), x["line"].alias("line"),
+        F.length(F.regexp_replace(F.regexp_extract(after, MARKS, 1), r"[^>]", "")).alias("after")))
+    own = F.filter(following, lambda x: ~(x["line"].rlike(ATTRIBUTION) & (F.coalesce(x["after"], F.lit(0)) > x["level"])))
+    return F.transform(own, lambda x: F.struct(x["level"].alias("level"), x["line"].alias("line")))
 
 
 def normalized(text: Column) -> Column:
@@ -33,34 +36,43 @@ def normalized(text: Column) -> Column:
     return F.trim(F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}]+", " "))
 
 
+def normal_lines(lines: Column) -> Column:
+    """(level, blank, letters) of each line: whether it is blank, and its normalised text."""
+    return F.transform(lines, lambda x: F.struct(
+        x["level"].alias("level"), (~x["line"].rlike(r"\S")).alias("blank"), normalized(x["line"]).alias("letters")))
+
+
+def joined(lines: Column) -> Column:
+    """The normalised text of several lines together."""
+    return F.array_join(F.filter(F.transform(lines, lambda x: x["letters"]), lambda t: t != ""), " ")
+
+
 def paragraphs(lines: Column) -> Column:
-    """(level, line) of each unbroken run of several lines of one level, joined; blank lines end a run."""
-    blank = lambda i: ~F.get(lines, i)["line"].rlike(r"\S")
-    bounds = F.filter(F.sequence(F.lit(0), F.size(lines)), lambda i: (i == 0) | (i == F.size(lines)) | blank(i) | blank(i - 1)
-                      | (F.get(lines, i)["level"] != F.get(lines, i - 1)["level"]))
+    """(level, letters) of each unbroken run of several lines of one level, joined; blank lines end a run."""
+    line = lambda i: F.get(lines, i)
+    bounds = F.filter(F.sequence(F.lit(0), F.size(lines)), lambda i: (i == 0) | (i == F.size(lines)) | line(i)["blank"]
+                      | line(i - 1)["blank"] | (line(i)["level"] != line(i - 1)["level"]))
     runs = F.zip_with(bounds, F.slice(bounds, 2, F.size(lines) + 1), lambda a, b: F.struct(a.alias("at"), (b - a).alias("n")))
     return F.transform(F.filter(runs, lambda r: r["n"] > 1), lambda r: F.struct(
-        F.get(lines, r["at"])["level"].alias("level"),
-        F.array_join(F.transform(F.slice(lines, r["at"] + 1, r["n"]), lambda x: x["line"]), " ").alias("line")))
+        line(r["at"])["level"].alias("level"), joined(F.slice(lines, r["at"] + 1, r["n"])).alias("letters")))
 
 
 def passages(lines: Column) -> Column:
     """(level, letters, hash) of each line, of each paragraph and of each level as a whole."""
     levels = F.array_distinct(F.transform(lines, lambda x: x["level"]))
     whole = F.transform(levels, lambda level: F.struct(
-        level.alias("level"), F.array_join(F.transform(F.filter(lines, lambda x: x["level"] == level),
-                                                       lambda x: x["line"]), " ").alias("line")))
-    return F.filter(F.transform(F.array_distinct(F.concat(lines, paragraphs(lines), whole)), lambda x: F.struct(
-        x["level"].alias("level"), F.length(normalized(x["line"])).alias("letters"),
-        F.xxhash64(normalized(x["line"])).alias("hash"))), lambda x: x["letters"] > 0)
+        level.alias("level"), joined(F.filter(lines, lambda x: x["level"] == level)).alias("letters")))
+    single = F.transform(lines, lambda x: F.struct(x["level"].alias("level"), x["letters"].alias("letters")))
+    return F.transform(F.filter(F.concat(single, paragraphs(lines), whole), lambda x: x["letters"] != ""), lambda x: F.struct(
+        x["level"].alias("level"), F.length(x["letters"]).alias("letters"), F.xxhash64(x["letters"]).alias("hash")))
 
 
-def reply_links(messages: DataFrame) -> DataFrame:
+def reply_links(parts: DataFrame) -> DataFrame:
     """conv_id, turn and ``reply_to``, the earlier turn whose text the message quotes.
 
-    The outermost quote decides, then the longest passage, then the latest turn.
+    ``parts`` holds the passages of all messages.  The outermost quote decides, then the
+    longest passage, then the latest turn.
     """
-    parts = messages.select("conv_id", "turn", F.inline(passages(F.col("lines"))))
     sources = (parts.where("level = 0").groupBy("conv_id", "hash").agg(F.min("turn").alias("source")))
     return (parts.where("level > 0").join(sources, ["conv_id", "hash"]).where("source < turn")
             .groupBy("conv_id", "turn")
@@ -96,17 +108,22 @@ def link_quotes(conversations: DataFrame) -> DataFrame:
 
     Returns conv_id, thread, depth, turn, reply_to, role and text, sorted by
     these: a thread begins with a message that quotes no earlier one, and a reply
-    follows what it answers.  A missing text stays missing; a message without a
-    turn is a thread of its own; repeated rows stay; quotes without a source in
-    the conversation are only taken out.
+    follows what it answers.  Quotes are taken out of replies; a message that quotes
+    nothing of its conversation keeps its text as it is, marks included.  A missing text
+    stays missing; a message without a turn is a thread of its own; repeated rows stay.
     """
     ensure_checkpoint_dir(conversations.sparkSession)
-    messages = conversations.select("conv_id", "turn", "role", quoted_lines(F.col("text")).alias("lines")).checkpoint()
-    replies = reply_links(messages).checkpoint()
-    own = F.array_join(F.transform(F.filter("lines", lambda x: x["level"] == 0), lambda x: x["line"]), "\n")
-    out = (messages.select("conv_id", "turn", "role", own.alias("text"))
-           .join(replies, ["conv_id", "turn"], "left").join(threads(replies), ["conv_id", "turn"], "left")
+    messages = conversations.select("conv_id", "turn", "role", "text")
+    # columns of their own, so that every line is parsed once
+    parts = (messages.select("conv_id", "turn", quoted_lines(F.col("text")).alias("lines"))
+             .select("conv_id", "turn", normal_lines(F.col("lines")).alias("lines"))
+             .select("conv_id", "turn", F.inline(passages(F.col("lines")))).checkpoint())
+    replies = reply_links(parts).checkpoint()
+    own = F.filter(quoted_lines(F.col("text")), lambda x: x["level"] == 0)
+    out = (messages.join(replies, ["conv_id", "turn"], "left").join(threads(replies), ["conv_id", "turn"], "left")
            .select("conv_id", F.coalesce("thread", "turn").alias("thread"), F.coalesce("depth", F.lit(0)).alias("depth"),
-                   "turn", "reply_to", "role", "text"))
+                   "turn", "reply_to", "role",
+                   F.when(F.col("reply_to").isNull(), F.col("text"))
+                   .otherwise(F.array_join(F.transform(own, lambda x: x["line"]), "\n")).alias("text")))
     order = ["conv_id", "thread", "depth", "turn"]
     return out.repartitionByRange(*order).sortWithinPartitions(*order)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import time
 from collections import Counter
 
 import numpy as np
@@ -130,7 +131,7 @@ def test_quotes_give_reply_order(spark):
     first = [tuple(r) for r in got.where("conv_id = 1").orderBy("conv_id", "thread", "depth", "turn").collect()]
     assert first == [(1, 0, 0, 0, None, "ann", "How are you?\nIs the report done?"), (1, 0, 1, 2, 0, "bob", "Nearly."),
                      (1, 0, 2, 3, 2, "ann", "Good."), (1, 1, 0, 1, None, "bob", "Another matter."),
-                     (1, 4, 0, 4, None, "cat", "Hm")]
+                     (1, 4, 0, 4, None, "cat", "> never said here\nHm")]
     assert got.where("conv_id > 1").count() == 3
 
 
@@ -141,3 +142,18 @@ def test_quoted_paragraphs_may_be_wrapped_anew(spark):
     rows = [(1, 0, "ann", first), (1, 1, "bob", "Lunch?"), (1, 2, "cat", reply)]
     got = link_quotes(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string"))
     assert {r.turn: (r.reply_to, r.text) for r in got.collect()}[2] == (0, "Since when?\nI can.")
+
+
+def test_long_messages_take_time_in_proportion(spark):
+    def linked(lines):
+        # a made-up message, quoted whole by its answer
+        text = "\n".join(f"line {i} of {lines}" for i in range(lines))
+        rows = [(1, 0, "ann", text), (1, 1, "bob", "ann wrote:\n> " + text.replace("\n", "\n> ") + "\nYes."),
+                (1, 2, "cat", ">>> print(1)\n1")]
+        began = time.perf_counter()
+        got = link_quotes(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")).collect()
+        assert [(r.turn, r.reply_to, r.text) for r in got] == [(0, None, text), (1, 0, "Yes."), (2, None, ">>> print(1)\n1")]
+        return time.perf_counter() - began
+
+    linked(100)
+    assert linked(40_000) < 6 * linked(10_000)
