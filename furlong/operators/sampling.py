@@ -9,7 +9,9 @@ once.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import math
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 _SCALE = 1 << 30
@@ -29,6 +31,22 @@ def sample_rows(df: DataFrame, n: int, keys: list[str], seed: int = 42) -> DataF
     return df.orderBy(key_hash(keys, seed), *[F.col(f"`{k}`") for k in keys]).limit(n)
 
 
+def sample_each(df: DataFrame, group: str, n: int, keys: list[str], seed: int = 42) -> DataFrame:
+    """Exactly ``min(n, rows)`` rows of every group without replacement, each equally likely.
+
+    A first pass counts the groups.  From its count follows a cutoff on the row's hash that
+    leaves a little over ``n`` rows, so only these are ranked, however large a group is.  The
+    cutoff lets eight standard deviations more than ``n`` through; fewer than ``n`` would
+    come out once in some 10^15 samples.
+    """
+    wanted = n + 8 * math.sqrt(n) + 32
+    share = df.groupBy(F.col(group).alias("__group")).agg((F.lit(wanted) / F.count(F.lit(1))).alias("__share"))
+    near = df.join(share, F.col(group).eqNullSafe(F.col("__group"))).where(uniform(keys, seed) < F.col("__share"))
+    order = Window.partitionBy(group).orderBy(key_hash(keys, seed), *[F.col(f"`{k}`") for k in keys])
+    return near.withColumn("__rank", F.row_number().over(order)).where(F.col("__rank") <= n) \
+        .drop("__group", "__share", "__rank")
+
+
 def split_random(df: DataFrame, keys: list[str], test_size: float = 0.2, seed: int = 42,
                  name: str = "side") -> DataFrame:
     """Each row is 'valid' independently with probability ``test_size``, else 'train'."""

@@ -1,10 +1,11 @@
 """Scoring requests as a stream: parse, quarantine, score, exactly once.
 
-Every micro-batch drops request ids already answered (retries), parses the
-payloads, writes invalid ones and those that name an unknown model with their
-reason to a quarantine table, scores
-the valid ones with the model each names, and stores its answers as one
-batch version.  Replayed batches find their version complete and are skipped.
+Spark's state store keeps the ids of all requests seen, so retries drop out of the
+stream and a micro-batch costs the same however many requests came before.  Every
+batch parses the payloads, writes invalid ones and those that name an unknown model
+with their reason to a quarantine table, scores the valid ones with the model each
+names, and stores its answers as one batch version.  Replayed batches find their
+version complete and are skipped.
 """
 
 from __future__ import annotations
@@ -19,6 +20,9 @@ from furlong.plans.scoring import parse_requests
 from furlong.sources.store import list_versions, write_version
 from furlong.streaming.upsert import KIND, batch_tag
 
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 ANSWER_SCHEMA = T.StructType([
     T.StructField("request_id", T.LongType()), T.StructField("model_id", T.LongType()),
     T.StructField("received_at", T.TimestampNTZType()), T.StructField("status", T.StringType()),
@@ -35,18 +39,14 @@ def answered(spark: SparkSession, name: str) -> DataFrame | None:
 
 def score_batch(name: str, quarantine: str,
                 scorer: Callable[[DataFrame, int], DataFrame], model_ids: list[int]):
-    """A ``foreachBatch`` function answering each batch of requests once."""
+    """A ``foreachBatch`` function that answers each batch of distinct requests once."""
 
     def run(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         tag = batch_tag(batch_id)
         if any(m["tag"] == tag for m in list_versions(spark, name, kind=KIND)):
             return
-        reqs = batch.dropDuplicates(["request_id"])
-        done = answered(spark, name)
-        if done is not None:
-            reqs = reqs.join(done.select("request_id"), "request_id", "left_anti")
-        parsed = parse_requests(reqs).persist()
+        parsed = parse_requests(batch).persist()
         known = F.coalesce(F.col("model_id").isin(*model_ids), F.lit(False))
         bad = parsed.withColumn("reason", F.when((F.col("status") == "ok") & ~known, "unknown model")
                                 .otherwise(F.col("reason"))).where("reason IS NOT NULL")
@@ -67,6 +67,26 @@ def score_batch(name: str, quarantine: str,
     return run
 
 
+def answer_requests(requests: DataFrame, name: str, quarantine: str, scorer: Callable[[DataFrame, int], DataFrame],
+                    model_ids: list[int], checkpoint: str) -> DataFrame:
+    """Answer every request of a stream that is there once, and return all answers so far.
+
+    Ids are kept for good, as a retry may come at any time; on disk, so their number is not
+    bound by memory.
+    """
+    spark = requests.sparkSession
+    before = spark.conf.get(STATE_STORE)
+    spark.conf.set(STATE_STORE, ON_DISK)  # read when the query starts
+    try:
+        query = (requests.dropDuplicates(["request_id"]).writeStream
+                 .foreachBatch(score_batch(name, quarantine, scorer, model_ids))
+                 .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+        query.awaitTermination()
+    finally:
+        spark.conf.set(STATE_STORE, before)
+    return all_answers(spark, name)
+
+
 def all_answers(spark: SparkSession, name: str) -> DataFrame:
     done = answered(spark, name)
     if done is None:

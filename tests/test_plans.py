@@ -3,6 +3,9 @@ is split, filters reach the scan, and Python runs only on small inputs."""
 
 from __future__ import annotations
 
+import pytest
+from pyspark.sql import functions as F
+
 from furlong.jobs import runner_features
 from furlong.jobs.common import current
 from furlong.operators.filters import filter_rows
@@ -43,3 +46,14 @@ def test_flagship_runs_python_only_on_distinct_values(spark, sf001, capsys):
     # the one Python step sits below the aggregate of distinct spellings
     python_at = plan.index("ArrowEvalPython")
     assert plan.count("Exchange") >= 3 and "HashAggregate" in plan[python_at:]
+
+
+def test_samples_per_group_rank_few_rows(spark):
+    from furlong.operators.sampling import sample_each
+
+    rows = spark.range(60_000).selectExpr("id", "CASE WHEN id < 50000 THEN 'large' WHEN id < 59990 THEN 'middle' ELSE NULL END AS g")
+    drawn = sample_each(rows, "g", 2000, ["id"])
+    assert {r.g: r.n for r in drawn.groupBy("g").agg(F.countDistinct("id").alias("n")).collect()} == {
+        "large": 2000, "middle": 2000, None: 10}
+    assert drawn.where("g = 'large'").agg(F.avg("id")).first()[0] == pytest.approx(25_000, abs=1500)
+    assert {r.id for r in drawn.collect()} == {r.id for r in sample_each(rows.repartition(3), "g", 2000, ["id"]).collect()}

@@ -91,10 +91,11 @@ def test_parse_requests_flags_bad_payloads(spark):
     assert out[5]["distance"] == 1600
 
 
-def test_request_batches_answer_each_request_once(spark):
+def test_each_request_is_answered_once_across_restarts(spark, tmp_path):
     from pyspark.sql import functions as F
     from furlong.sources.store import list_versions
-    from furlong.streaming.requests import all_answers, score_batch
+    from furlong.streaming.requests import all_answers, answer_requests, score_batch
+    from furlong.streaming.results_feed import feed_stream
     from furlong.streaming.upsert import KIND
     name, quarantine = f"answers_test_{os.getpid()}", f"quarantine_test_{os.getpid()}"
 
@@ -103,16 +104,16 @@ def test_request_batches_answer_each_request_once(spark):
                          (F.col("distance") * 1.0).alias("prediction"),
                          F.lit(None).cast("array<double>").alias("class_probs"))
 
-    run = score_batch(name, quarantine, scorer, [1])
     # made-up requests for the test; request 2 is retried in the second batch
     schema = "request_id bigint, received_at timestamp_ntz, model_id bigint, payload string"
     t = dt.datetime(2026, 1, 1)
     b0 = spark.createDataFrame([(1, t, 1, '{"distance": 1200}'), (2, t, 1, '{"distance": 1400}'),
                                 (3, t, 1, "{bad")], schema)
     b1 = spark.createDataFrame([(2, t, 1, '{"distance": 1400}'), (4, t, 9, '{"distance": 1000}')], schema)
-    run(b0, 0)
-    run(b1, 1)
-    run(b1, 1)
+    for batch in (b0, b1):  # each run starts the stream again
+        batch.coalesce(1).write.mode("append").parquet(str(tmp_path / "requests"))
+        answer_requests(feed_stream(spark, str(tmp_path), "requests"), name, quarantine, scorer, [1], str(tmp_path / "cp"))
+    score_batch(name, quarantine, scorer, [1])(b1, 1)  # a replayed batch
     got = {r["request_id"]: (r["status"], r["prediction"]) for r in all_answers(spark, name).collect()}
     assert got == {1: ("ok", 1200.0), 2: ("ok", 1400.0), 3: ("invalid", None), 4: ("ok", None)}
     held = spark.read.parquet(*[f"{m['path']}/data" for m in list_versions(spark, quarantine, kind=KIND)])
