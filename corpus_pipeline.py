@@ -13,7 +13,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from furlong.llm.decontamination import with_leaks
+from furlong.llm.decontamination import without_leaks
 from furlong.llm.line_dedup import drop_repeated_lines
 from furlong.llm.ngram_join import near_duplicates
 from furlong.llm.sentencepieces import encode_documents
@@ -39,14 +39,17 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, root: str) -> Da
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Keep the document with the least id of each group of near duplicates."""
-    kept = near_duplicates(docs).where("class_id = doc_id").select("doc_id").distinct().checkpoint()
-    return docs.join(small_side(kept), "doc_id", "left_semi").select(docs.columns)
+    """Keep the document with the least id of each group of near duplicates, once if its row is repeated."""
+    kept = near_duplicates(docs).where("class_id = doc_id").groupBy("doc_id").agg(F.count("*").alias("rows")).checkpoint()
+    with_id = lambda ids: docs.join(small_side(ids.select("doc_id")), "doc_id", "left_semi").select(docs.columns)
+    once, repeated = with_id(kept.where("rows = 1")), kept.where("rows > 1")
+    # only repeated rows are brought together by their texts
+    return once if repeated.isEmpty() else once.unionByName(with_id(repeated).dropDuplicates(["doc_id", "text"]))
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Drop the documents that hold a benchmark item."""
-    return with_leaks(docs, read_table(spark, root, "benchmark")).where(F.size("leaks") == 0).drop("leaks")
+    return without_leaks(docs, read_table(spark, root, "benchmark"))
 
 
 def encode(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

@@ -15,16 +15,16 @@ are shorter than a shingle are found where a text has exactly their words.
 from __future__ import annotations
 
 import math
-from functools import reduce
+from collections.abc import Callable, Iterator
 from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from furlong.llm.texts import mix, text_column, unspaced, windows, word_hashes
-from furlong.session import ship_package
+from furlong.session import ensure_checkpoint_dir, ship_package
 
 SHINGLE = 5
 SIMILARITY = 0.8
@@ -188,28 +188,52 @@ class ItemIndex:
         return best
 
 
-def with_leaks(docs: DataFrame, items: DataFrame, least: float = SIMILARITY) -> DataFrame:
-    """``docs`` with a column ``leaks``: the benchmark items found in each text.
-
-    ``items`` has item_id and text.  They are handled ITEMS_PER_PASS at a time,
-    so what a task holds stays bounded.  Items of fewer than five words must be
-    there word for word; missing and empty texts hold no item; a text shorter than a
-    longer item is compared with it as a whole.
-    """
-    spark = docs.sparkSession
+def _searches(items: DataFrame, least: float) -> Iterator[Callable[[str], Column]]:
+    """Column functions that find items in a text, each for ITEMS_PER_PASS of them on average."""
+    spark = items.sparkSession
     ship_package(spark)
     items = items.where("item_id is not null and text is not null")
     passes = -(-items.count() // ITEMS_PER_PASS)
-    found = []
     for i in range(passes):
         part = items.where(F.pmod(F.xxhash64("item_id"), F.lit(passes)) == i).select("item_id", "text").collect()
         shared = spark.sparkContext.broadcast(ItemIndex([r[0] for r in part], [r[1] for r in part]))
-        search = text_column(
+        yield text_column(
             lambda texts, shared=shared: pa.array(shared.value.matches(texts, least), pa.list_(pa.struct([
                 ("item_id", pa.int64()), ("similarity", pa.float64()), ("first_word", pa.int32()), ("n_words", pa.int32())]))),
             MATCH)
-        found.append(search("text"))
-    return docs.withColumn("leaks", reduce(F.concat, found) if found else F.array().cast(MATCH))
+
+
+def _next_pass(docs: DataFrame, number: int) -> DataFrame:
+    """``docs`` for another pass; what earlier ones found is stored, so that a task holds one index at a time."""
+    if number:
+        ensure_checkpoint_dir(docs.sparkSession)
+        return docs.checkpoint()
+    return docs
+
+
+def with_leaks(docs: DataFrame, items: DataFrame, least: float = SIMILARITY) -> DataFrame:
+    """``docs`` with a column ``leaks``: the benchmark items found in each text.
+
+    ``items`` has item_id and text.  They are handled ITEMS_PER_PASS at a time,
+    so what a task holds stays bounded.  Items of fewer than five words must be
+    there word for word; missing and empty texts hold no item; a text shorter than a
+    longer item is compared with it as a whole.  A column ``leaks`` of ``docs`` is replaced.
+    """
+    out = docs.withColumn("leaks", F.array().cast(MATCH))
+    for number, search in enumerate(_searches(items, least)):
+        out = _next_pass(out, number).withColumn("leaks", F.concat("leaks", search("text")) if number else search("text"))
+    return out
+
+
+def without_leaks(docs: DataFrame, items: DataFrame, least: float = SIMILARITY) -> DataFrame:
+    """The rows of ``docs`` whose text holds no benchmark item, with all their columns.
+
+    Items of fewer than five words don't count here: many texts hold such a phrase
+    without having been copied from the benchmark.
+    """
+    for number, search in enumerate(_searches(items, least)):
+        docs = _next_pass(docs, number).where(~F.exists(search("text"), lambda found: found["n_words"] >= SHINGLE))
+    return docs
 
 
 def benchmark_leaks(docs: DataFrame, items: DataFrame, least: float = SIMILARITY) -> DataFrame:

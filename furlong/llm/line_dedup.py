@@ -164,7 +164,12 @@ def near_short_repeats(hashed: DataFrame) -> DataFrame:
         .withColumn("edit", (F.col("letter.mask") == "+") & (F.col("n") >= MIN_LETTERS))
         .select("line", "place", "n", F.col("edit").alias("changes"), F.col("edit").alias("shorter"),
                 F.lit(True).alias("whole"), "at", "letter.word"))
-    edited = _partners(_variants(letters)).select(F.col("line").alias("place"))
+    met = _partners(_variants(letters)).checkpoint()
+    pairs = (lines.select(F.col("place").alias("line"), F.col("plain").alias("mine"))
+             .join(small_side(met), "line").checkpoint())
+    edited = (lines.select(F.col("place").alias("partner"), F.col("plain").alias("theirs"))
+              .join(small_side(pairs, "1 + length(mine) / 32"), "partner")
+              .where(within_one_edit(F.split("mine", ""), F.split("theirs", ""))).select(F.col("line").alias("place")))
     return (lines.join(alike.withColumnRenamed("place", "first"), "plain").where("first < place").select("key")
             .unionByName(lines.join(edited, "place", "left_semi").select("key")))
 
@@ -210,13 +215,13 @@ def drop_repeated_lines(docs: DataFrame) -> DataFrame:
 
     Missing texts stay missing and lines without a word stay.  A text whose every
     line repeats earlier ones keeps only such blank lines, if any.  A repeated row
-    with the same doc_id and text counts as one document.
+    with the same doc_id and text counts as one document.  All other columns stay,
+    but a column ``lines_dropped`` of ``docs`` is replaced.
     """
-    dropped = repeated_lines(docs)
-    joined = docs.join(dropped, "doc_id", "left")
-    kept = F.filter(F.split("text", "\n"), lambda line, i: ~F.array_contains("dropped", i))
-    return joined.select(
-        *(docs[c] if c != "text" else
-          F.when(F.col("dropped").isNull(), docs["text"]).otherwise(F.array_join(kept, "\n")).alias("text")
-          for c in docs.columns),
-        F.coalesce(F.size("dropped"), F.lit(0)).alias("lines_dropped"))
+    row, text, dropped = F.col("row"), F.col("row.text"), F.col("dropped")
+    kept = F.filter(F.split(text, "\n"), lambda line, i: ~F.array_contains(dropped, i))
+    rest = F.when(dropped.isNull(), text).otherwise(F.array_join(kept, "\n"))
+    # the columns travel in a struct, so none of their names can clash
+    return docs.select("doc_id", F.struct("*").alias("row")).join(repeated_lines(docs), "doc_id", "left").select(
+        *((rest if c == "text" else row[c]).alias(c) for c in docs.columns if c != "lines_dropped"),
+        F.coalesce(F.size(dropped), F.lit(0)).alias("lines_dropped"))
