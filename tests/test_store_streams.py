@@ -144,3 +144,19 @@ def test_streams_read_tables_of_one_or_several_files(spark, tmp_path, stored):
         later = dt.datetime(2024, 3, 1)
         spark.createDataFrame([(5, "R5", later, 61.0, later)], feed.schema).write.mode("append").parquet(str(table))
         assert latest()[5] == later
+
+
+def _waiting_files(spark, folder: str) -> None:
+    rows = [(i % 40, f"R{i % 7}", dt.datetime(2024, 1, 1 + i % 28), float(60 + i % 9), dt.datetime(2024, 2, 1 + i // 10))
+            for i in range(100)]
+    spark.createDataFrame(rows, "entry_id long, runner_id string, race_date timestamp_ntz, finish_time double, "
+                                "recorded_at timestamp_ntz").repartition(5).write.parquet(f"{folder}/feed")
+
+
+def test_waiting_files_rewrite_the_current_table_once(spark, tmp_path):
+    from furlong.sources.store import list_versions
+    from furlong.streaming.upsert import KIND
+    _waiting_files(spark, str(tmp_path))
+    name = f"waiting_{tmp_path.name}"
+    assert run_latest_results(spark, str(tmp_path), "feed", name, str(tmp_path / "cp")).count() == 40
+    assert len(list_versions(spark, name, kind=KIND)) == 1
