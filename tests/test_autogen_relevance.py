@@ -95,3 +95,16 @@ def test_binned_mutual_info_independent_is_small(spark):
     df = spark.createDataFrame(pd.DataFrame({"x": rng.normal(size=5000), "y": rng.normal(size=5000)}))
     x, kept = relevance.prepare(df, "y", ["x"])
     assert relevance.binned_mutual_info(x, kept).first()["mutual_info"] < 0.02
+
+
+def test_nearest_neighbours_equal_those_among_all_pairs():
+    import numpy as np
+    from furlong.operators.relevance import kth_distance
+    rng = np.random.default_rng(5)
+    for n, k in ((4, 3), (40, 3), (700, 1), (900, 5)):
+        even, steps = rng.normal(size=n), rng.integers(0, 4, n).astype(float)
+        for x, y in ((even, rng.normal(size=n)), (steps, even), (even, steps), (steps, rng.integers(0, 3, n) * 1.0),
+                     (even, np.zeros(n))):
+            d = np.maximum(np.abs(x[:, None] - x), np.abs(y[:, None] - y))
+            np.fill_diagonal(d, np.inf)
+            assert (kth_distance(x, y, k) == np.sort(d, axis=1)[:, k - 1]).all()
