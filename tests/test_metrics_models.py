@@ -179,3 +179,43 @@ def test_gains_of_all_trees_are_squared_error_removed_from_the_residuals(spark,
     removed = ((out["label"] - out["label"].mean()) ** 2 - (residual - out["q"] / 2) ** 2).sum()
     gain = explain.gain_importance(spark, str(tmp_path / "m"), ["x", "y"]).toPandas()["gain"].sum()
     assert gain == pytest.approx(removed, rel=1e-6)
+
+
+def test_rows_are_kept_with_the_columns_of_the_model_while_it_trains(spark, sf0001, monkeypatch):
+    from furlong.jobs import models
+    seen = []
+
+    class Enough(Exception):
+        pass
+
+    def look(data, *args, **kwargs):
+        seen.append((data, set(data.columns), data.is_cached))
+        raise Enough
+
+    monkeypatch.setattr(models, "train_model", look)
+    with pytest.raises(Enough):
+        models.registered_model(spark, sf0001, "kept_rows_test", "regression", "finish_time", {"n_estimators": 1})
+    (data, columns, cached), = seen
+    assert columns == {"entry_id", "finish_time", *models.MODEL_FEATURES} and cached and not data.is_cached
+
+
+def test_trees_grow_on_evenly_dealt_rows(spark, monkeypatch):
+    from furlong.plans import training
+    sizes = []
+
+    def look(factory, train, *args):
+        sizes.extend(r["n"] for r in train.groupBy(F.spark_partition_id()).agg(F.count("*").alias("n")).collect())
+        raise InterruptedError
+
+    monkeypatch.setattr(training, "fit_boosted", look)
+    # nine rows of ten share a category, and the table is dealt by it
+    rows = spark.range(4000).select(F.col("id").alias("entry_id"), (F.col("id") % 7).cast("double").alias("y"),
+                                    F.when(F.col("id") % 10 > 0, "a").otherwise("b").alias("kind"))
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        with pytest.raises(InterruptedError):
+            train_model(rows.repartition(8, "kind"), "regression", "y", ["kind"], ["kind"])
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+    assert len(sizes) == 8 and max(sizes) < 2 * min(sizes)
