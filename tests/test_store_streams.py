@@ -169,3 +169,13 @@ def test_waiting_files_give_one_row_in_the_lag_report(spark, tmp_path):
     name = f"waiting_report_{tmp_path.name}"
     run_latest_results(spark, str(tmp_path), "feed", name, str(tmp_path / "cp"))
     assert [tuple(r)[:4] for r in batch_reports(spark, name, REPORT_SCHEMA).collect()] == [(0, 100, 40, 60)]
+
+
+def test_waiting_files_rewrite_the_form_table_once(spark, tmp_path):
+    from furlong.sources.store import list_versions
+    from furlong.streaming.results_feed import run_runner_form
+    from furlong.streaming.upsert import KIND
+    _waiting_files(spark, str(tmp_path))
+    name = f"waiting_form_{tmp_path.name}"
+    assert run_runner_form(spark, str(tmp_path), "feed", name, str(tmp_path / "cp")).count() == 40
+    assert len(list_versions(spark, name, kind=KIND)) == 1
