@@ -68,6 +68,20 @@ def test_groups_within_large_buckets_are_linked_like_all_pairs(documents, rng):
     assert [r.class_id for r in near_duplicates(documents(texts)).orderBy("doc_id").collect()] == group
 
 
+def test_every_link_among_hundreds_of_near_copies_is_counted(documents, rng):
+    base = [f"w{i}" for i in range(90)]
+    texts = {}
+    for i in range(600):
+        words = list(base)
+        for _ in range(rng.choice([0, 1, 1, 1, 2, 3])):
+            words[rng.randrange(90)] = f"x{rng.randrange(40)}"
+        texts[i] = " ".join(words)
+    sets = [shingles(t) for t in texts.values()]
+    links = [sum(len(a & b) >= 0.8 * len(a | b) for b in sets) - 1 for a in sets]
+    assert len(set(links)) > 10
+    assert [r.n_links for r in near_duplicates(documents(texts)).orderBy("doc_id").collect()] == links
+
+
 def test_short_sets_in_large_buckets_are_linked(documents):
     # each template and its 300 continuations by one word have 4 of 5 shingles in common
     texts = {}
