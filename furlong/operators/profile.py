@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from furlong.operators.repeats import split_repeated
+
 
 def missing_counts(df: DataFrame) -> DataFrame:
     """One row per column: nulls, plus NaN in floating columns (one aggregate)."""
@@ -24,17 +26,11 @@ def missing_counts(df: DataFrame) -> DataFrame:
 def duplicate_rows(df: DataFrame) -> DataFrame:
     """Number of rows equal to an earlier row in every column (nulls and NaN equal).
 
-    Rows are first grouped by two 64-bit hashes of all columns, which shuffles
-    only the hashes; only rows whose hashes repeat are then grouped exactly on
-    all their columns.  The result is exact whatever the hash collisions.
+    Only hashes of the rows are shuffled, and rows whose hash may repeat, which
+    are then grouped exactly on all their columns.
     """
-    cols = [F.col(f"`{c}`") for c in df.columns]
-    h1 = F.xxhash64(*cols)
-    h2 = F.xxhash64(F.lit("second"), *cols)
-    hashed = df.withColumns({"__h1": h1, "__h2": h2})
-    repeated = hashed.groupBy("__h1", "__h2").count().where("count > 1").drop("count")
-    candidates = hashed.join(repeated, ["__h1", "__h2"], "left_semi").drop("__h1", "__h2")
-    groups = candidates.groupBy(*cols).count()
+    _, candidates = split_repeated(df, df.columns)
+    groups = candidates.groupBy(*[F.col(f"`{c}`") for c in df.columns]).count()
     return groups.agg(F.coalesce(F.sum(F.col("count") - 1), F.lit(0)).cast("bigint").alias("value"))
 
 
